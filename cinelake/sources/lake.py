@@ -76,3 +76,13 @@ def current_location(spark: SparkSession, job: str, root: str | None = None) ->
     except Exception:  # no commit log yet
         return None
     return latest[0]["location"] if latest else None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint a DataFrame that several later passes read.
+
+    The reliable checkpoint goes to the shared checkpoint folder, so a lost
+    executor does not force the whole upstream plan to run again.
+    """
+    lake_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cinelake.operators.sql import available, reference_sql
-from cinelake.plans import catalog, community, dashboard, ratings
+from cinelake.plans import catalog, community, dashboard, quadrant, ratings, revenue_model
 from tests.compare import assert_matches_sql, duck_over
 
 QUERIES = {
@@ -42,6 +42,16 @@ QUERIES = {
     "reviews_by_account": community.reviews_by_account_query,
     "latest_reviews": community.latest_reviews_query,
     "hot_reviews": community.hot_reviews_query,
+    "clean_film_meta": quadrant.clean_meta_query,
+    "genres_by_film": quadrant.genres_by_film_query,
+    "quadrant_points": quadrant.points_query,
+    "quadrant_medians": quadrant.medians_query,
+    "quadrant_labels": quadrant.labels_query,
+    "box_office_quadrant": quadrant.quadrant_job,
+    "genre_counts": revenue_model.genre_counts_query,
+    "company_counts": revenue_model.company_counts_query,
+    "top_billed_cast_counts": revenue_model.top_billed_query,
+    "revenue_features": revenue_model.features_query,
 }
 
 
