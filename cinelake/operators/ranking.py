@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinelake.sources.lake import materialize
+
 
 def top_ranked(
     df: DataFrame,
@@ -55,3 +57,27 @@ def page_within(
     w = Window.partitionBy(*partition).orderBy(*order)
     ranked = df.withColumn(rank_col, F.row_number().over(w).cast("int"))
     return ranked.filter((F.col(rank_col) >= lo) & (F.col(rank_col) <= hi))
+
+
+def sequence_numbers(df: DataFrame, order_col: str, rank_col: str, partitions: int = 16) -> DataFrame:
+    """Number rows 1, 2, ... by a unique order column without a single-partition window.
+
+    Rows are range-partitioned on the order column and checkpointed, so the
+    partition boundaries are fixed; each partition numbers its own rows, and a
+    prefix sum over the per-partition counts (one row per partition) gives
+    each partition its offset.
+    """
+    ranged = materialize(
+        df.repartitionByRange(partitions, order_col).withColumn("_part", F.spark_partition_id())
+    )
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(order_col))
+    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_part",
+        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
+    )
+    return (
+        ranged.join(F.broadcast(offsets), "_part")
+        .withColumn(rank_col, (F.col("_offset") + local).cast("bigint"))
+        .drop("_part", "_offset")
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cinelake.operators.sql import available, reference_sql
-from cinelake.plans import catalog, community, dashboard, quadrant, ratings, revenue_model
+from cinelake.plans import catalog, community, dashboard, maintenance, quadrant, ratings, revenue_model
 from tests.compare import assert_matches_sql, duck_over
 
 QUERIES = {
@@ -52,6 +52,15 @@ QUERIES = {
     "company_counts": revenue_model.company_counts_query,
     "top_billed_cast_counts": revenue_model.top_billed_query,
     "revenue_features": revenue_model.features_query,
+    "append_films": maintenance.append_films_job,
+    "update_films": maintenance.update_films_job,
+    "delete_films": maintenance.delete_films_job,
+    "append_reviews": maintenance.append_reviews_job,
+    "update_reviews": maintenance.update_reviews_job,
+    "delete_reviews": maintenance.delete_reviews_job,
+    "append_accounts": maintenance.append_accounts_job,
+    "update_accounts": maintenance.update_accounts_job,
+    "delete_accounts": maintenance.delete_accounts_job,
 }
 
 
