@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cinelake.operators.sql import available, reference_sql
-from cinelake.plans import catalog, community, dashboard, maintenance, quadrant, ratings, revenue_model
+from cinelake.plans import catalog, community, dashboard, maintenance, quadrant, ratings, revenue_model, streams
 from tests.compare import assert_matches_sql, duck_over
 
 QUERIES = {
@@ -52,6 +52,8 @@ QUERIES = {
     "company_counts": revenue_model.company_counts_query,
     "top_billed_cast_counts": revenue_model.top_billed_query,
     "revenue_features": revenue_model.features_query,
+    "rating_totals_stream": streams.rating_totals_stream_job,
+    "review_stats_stream": streams.review_stats_stream_job,
     "append_films": maintenance.append_films_job,
     "update_films": maintenance.update_films_job,
     "delete_films": maintenance.delete_films_job,
