@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators import dashboard as ops
@@ -89,3 +89,63 @@ def trajectory_query(spark: SparkSession, source_dir: str) -> DataFrame:
 def keyword_tags_query(spark: SparkSession, source_dir: str, limit: int = 10) -> DataFrame:
     catalog, genres = read_tables(spark, source_dir, "film_catalog", "film_genres")
     return serving.keyword_tags(catalog, genres, limit)
+
+
+def _section(name: str, df: DataFrame, rank) -> DataFrame:
+    """One bundle section: (section, rank, item) with the row as a JSON object."""
+    cols = [c for c in df.columns if c != "rank"]
+    return df.select(
+        F.lit(name).alias("section"),
+        rank.cast("int").alias("rank"),
+        F.to_json(F.struct(*cols)).alias("item"),
+    )
+
+
+def bundle_query(spark: SparkSession, source_dir: str, genre_limit: int = 8) -> DataFrame:
+    """The one-call dashboard payload as rows (section, rank, item).
+
+    Sections: hero (the top-grossing film's card), keywords, financials and
+    trajectory of the hero, its star graph, production trends, genre share,
+    the five latest review cards and six discovery tiles (top-rated films).
+    Per-film sections first cut the catalogue to the hero or the tiles by a
+    semi-join with at most six ids, so they never scan more than those films.
+    """
+    from cinelake.operators import catalog as cat
+    from cinelake.operators import community as com
+    from cinelake.operators.graph import kg_from_catalog
+
+    catalog, genres, directors, reviews, accounts = read_tables(
+        spark, source_dir, "film_catalog", "film_genres", "film_directors", "film_reviews", "accounts"
+    )
+    hero_id = F.broadcast(cat.top_grossing_films(catalog, genres, 1).select("film_id"))
+    tile_ids = cat.top_rated_films(catalog, genres, 6).select("film_id", F.col("rank").alias("tile"))
+    hero_rows = catalog.join(hero_id, "film_id", "left_semi")
+    tile_rows = catalog.join(F.broadcast(tile_ids.select("film_id")), "film_id", "left_semi")
+
+    details = (
+        cat.catalog_snapshot(hero_rows.select("film_id", "title"))
+        .join(cat.joined_names(genres.join(hero_id, "film_id", "left_semi"), "genre_name", "genres"),
+              "film_id", "left")
+        .join(cat.joined_names(directors.join(hero_id, "film_id", "left_semi"), "director_name",
+                               "directors"), "film_id", "left")
+    )
+    latest = com.latest_reviews(com.enrich_reviews(reviews, accounts, catalog), 5)
+    cards = com.review_cards(latest.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
+    tiles = serving.film_cards(tile_rows, genres, directors).join(F.broadcast(tile_ids), "film_id")
+    trends = ops.production_trends(catalog)
+    sections = [
+        _section("hero", serving.film_cards(hero_rows, genres, directors), F.lit(1)),
+        _section("keywords", serving.keyword_tags(hero_rows, genres), F.col("position") + 1),
+        _section("financials", serving.financial_breakdown(hero_rows), F.lit(1)),
+        _section("trajectory", serving.revenue_trajectory(hero_rows), F.col("day") / 10 + 1),
+        _section("star_graph", kg_from_catalog(details), F.col("position") + 1),
+        _section("trends", trends, F.row_number().over(Window.orderBy("year"))),
+        _section("genres", ops.genre_distribution(genres, genre_limit), F.col("rank")),
+        _section("latest_reviews", cards.join(latest.select("review_id", "rank"), "review_id"),
+                 F.col("rank")),
+        _section("discovery", tiles, F.col("tile")),
+    ]
+    out = sections[0]
+    for more in sections[1:]:
+        out = out.unionByName(more)
+    return out
