@@ -8,8 +8,16 @@ from pyspark.sql import functions as F
 # Characters U+0000 to U+0020: what Java's String.trim removes (spaces, tabs, line breaks).
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))
 
-# Leading or trailing runs of Unicode White_Space, as JavaScript's trim removes them.
-_UNICODE_EDGE_SPACE = r"^[\p{IsWhite_Space}\x{FEFF}]+|[\p{IsWhite_Space}\x{FEFF}]+$"
+# What JavaScript's trim removes: the Unicode White_Space characters (tab, line
+# feed, vertical tab, form feed, carriage return, space, next line, no-break
+# space, ogham space mark, en quad through hair space, line separator,
+# paragraph separator, narrow no-break space, medium mathematical space,
+# ideographic space) and the byte-order mark.
+UNICODE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
 
 # A search token: a maximal run of letters, digits and underscores, three or more long.
 _TOKEN = r"[\p{L}\p{Nd}_]{3,}"
@@ -25,7 +33,7 @@ def trim_space(col: Column) -> Column:
 
 def trim_unicode_space(col: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(col, _UNICODE_EDGE_SPACE, "")
+    return F.btrim(col, F.lit(UNICODE_SPACE))
 
 
 def blank_to_null(col: Column) -> Column:

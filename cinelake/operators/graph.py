@@ -43,9 +43,10 @@ def normalize_id(col: Column) -> Column:
     that is not an optional '-', digits and optional '.digits' ('1e3' stays).
     """
     s = trim_unicode_space(col)
-    decimal = s.rlike(r"^-?[0-9]+(\.[0-9]+)?$") & ~F.lower(s).rlike(r"^user[_-]")
-    rounded = F.floor(s.try_cast("double") + F.lit(0.5)).cast("string")
-    return F.when(decimal & rounded.isNotNull(), rounded).otherwise(s)
+    decimal = s.rlike(r"^-?[0-9]+(\.[0-9]+)?$")
+    # The cast runs only on text that already looks like a decimal number.
+    rounded = F.when(decimal, F.floor(s.try_cast("double") + F.lit(0.5)).cast("string"))
+    return F.coalesce(rounded, s)
 
 
 # ------------------------------------------------------------------ build
@@ -58,8 +59,10 @@ def kg_normalize_nodes(nodes: DataFrame) -> DataFrame:
     """
     nid = normalize_id(F.col("node_id"))
     ntype = trim_unicode_space(F.col("node_type"))
+    # A normalised id is empty exactly when its trimmed text is, so the test
+    # needs only the trim; the full normalisation runs once, in the projection.
     return nodes.filter(
-        F.col("node_id").isNotNull() & (F.col("node_id") != "") & (nid != "")
+        F.col("node_id").isNotNull() & (trim_unicode_space(F.col("node_id")) != "")
         & F.col("node_type").isNotNull() & (F.col("node_type") != "")
     ).select(
         nid.alias("node_id"),
@@ -77,9 +80,10 @@ def kg_normalize_edges(edges: DataFrame) -> DataFrame:
     """Edges with normalised ends and a known, trimmed relation; empty ends are dropped."""
     src, dst = normalize_id(F.col("source")), normalize_id(F.col("target"))
     rel = trim_unicode_space(F.col("rel"))
-    return edges.filter(
-        rel.isin(*RELATIONS) & src.isNotNull() & (src != "") & dst.isNotNull() & (dst != "")
-    ).select(src.alias("source"), dst.alias("target"), rel.alias("rel"), "weight", "edge_desc")
+    present = [trim_unicode_space(F.col(c)) != "" for c in ("source", "target")]
+    return edges.filter(rel.isin(*RELATIONS) & present[0] & present[1]).select(
+        src.alias("source"), dst.alias("target"), rel.alias("rel"), "weight", "edge_desc"
+    )
 
 
 def _end_roles(edges: DataFrame) -> DataFrame:
@@ -115,9 +119,13 @@ def _first_of(type_name: str | None) -> Column:
     return F.min(F.when(F.col("node_type") == type_name, row))
 
 
+_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _number(text: Column) -> Column:
     """Trimmed text as a finite number, else null."""
-    v = trim_unicode_space(text).try_cast("double")
+    t = trim_unicode_space(text)
+    v = F.when(t.rlike(_NUMBER), t.try_cast("double"))
     return F.when(is_finite(v), v)
 
 
@@ -131,12 +139,13 @@ def kg_resolve_nodes(nodes: DataFrame, role_counts: DataFrame) -> DataFrame:
     keeps the id for the person and suffixes the film, else the reverse. A
     Company beside either is suffixed.
     """
-    valid = F.col("node_type").isin(*NODE_TYPES)
     groups = nodes.groupBy("node_id").agg(
-        F.count_distinct(F.when(valid, F.col("node_type"))).alias("n_valid"),
         _first_of(None).alias("first"),
         *[_first_of(t).alias(t.lower()) for t in NODE_TYPES],
     )
+    # The number of valid types present is the number of types with a first row.
+    n_valid = sum(F.col(t.lower()).isNotNull().cast("int") for t in NODE_TYPES)
+    groups = groups.withColumn("n_valid", n_valid)
     counts = role_counts.select(F.col("id").alias("node_id"), "ps", "mv")
     g = groups.join(counts, "node_id", "left")
     raw = F.col("node_id")

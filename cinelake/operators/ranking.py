@@ -62,7 +62,7 @@ def page_within(
 def sequence_numbers(df: DataFrame, order_col: str, rank_col: str, partitions: int = 16) -> DataFrame:
     """Number rows 1, 2, ... by a unique order column without a single-partition window.
 
-    Rows are range-partitioned on the order column and checkpointed, so the
+    Rows are range-partitioned on the order column and written once, so the
     partition boundaries are fixed; each partition numbers its own rows, and a
     prefix sum over the per-partition counts (one row per partition) gives
     each partition its offset.

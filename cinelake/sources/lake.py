@@ -78,11 +78,15 @@ def current_location(spark: SparkSession, job: str, root: str | None = None) ->
     return latest[0]["location"] if latest else None
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint a DataFrame that several later passes read.
+def materialize(df: DataFrame, root: str | None = None) -> DataFrame:
+    """Write a DataFrame that several later passes read, and read it back.
 
-    The reliable checkpoint goes to the shared checkpoint folder, so a lost
-    executor does not force the whole upstream plan to run again.
+    The copy goes to the shared checkpoint folder as Parquet: one pass over
+    the input (a reliable RDD checkpoint would compute it twice unless it were
+    cached), a lost executor does not force the upstream plan to run again,
+    and later reads still prune columns and push filters into the scan.
     """
-    lake_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    location = f"{lake_root(spark, root)}/cinelake/_materialized/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(location)
+    return spark.read.parquet(location)
