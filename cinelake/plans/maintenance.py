@@ -84,10 +84,23 @@ def apply_change_log_job(spark: SparkSession, source_dir: str, root: str | None
         summaries.append((entity, applied))
     tables["rejected_accounts"] = rejected
     written = publish_tables(spark, "apply_change_log", tables, root)
+    kinds = ("inserted", "updated", "deleted", "rejected")
+    events = None
+    for entity, applied in summaries:
+        for kind in kinds:
+            part = getattr(applied, kind).select(F.lit(entity).alias("entity"), F.lit(kind).alias("kind"))
+            events = part if events is None else events.unionByName(part)
+    sizes = None
+    for entity, _ in summaries:
+        part = written[_TABLES[entity]].select(F.lit(entity).alias("entity"), F.lit("rows_after").alias("kind"))
+        sizes = part if sizes is None else sizes.unionByName(part)
+    counted = {
+        (r.entity, r.kind): r["n"]
+        for r in events.unionByName(sizes).groupBy("entity", "kind").agg(F.count(F.lit(1)).alias("n")).collect()
+    }
     rows = [
-        (entity, applied.inserted.count(), applied.updated.count(), applied.deleted.count(),
-         applied.rejected.count(), written[_TABLES[entity]].count())
-        for entity, applied in summaries
+        (entity, *[counted.get((entity, k), 0) for k in (*kinds, "rows_after")])
+        for entity, _ in summaries
     ]
     return spark.createDataFrame(
         rows,
