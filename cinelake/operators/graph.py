@@ -185,7 +185,7 @@ def kg_resolve_nodes(nodes: DataFrame, role_counts: DataFrame) -> DataFrame:
         trim_unicode_space(F.when(label.isNull() | (label == ""), node_id).otherwise(label)).alias("label"),
         F.when(size.isNull() | F.isnan(size), F.lit(0.0))
         .otherwise(F.greatest(size, F.lit(0.0))).alias("size_score"),
-        _number(F.col("c.row.year")).cast("int").alias("year"),
+        _number(F.col("c.row.year")).try_cast("int").alias("year"),
         _number(F.col("c.row.vote_average")).alias("vote_average"),
     )
 

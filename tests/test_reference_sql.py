@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cinelake.operators.sql import available, reference_sql
-from cinelake.plans import catalog, community, dashboard, maintenance, quadrant, ratings, revenue_model, streams
+from cinelake.plans import catalog, community, dashboard, graph, maintenance, quadrant, ratings, revenue_model, streams
 from tests.compare import assert_matches_sql, duck_over
 
 QUERIES = {
@@ -54,6 +54,18 @@ QUERIES = {
     "revenue_features": revenue_model.features_query,
     "rating_totals_stream": streams.rating_totals_stream_job,
     "review_stats_stream": streams.review_stats_stream_job,
+    "kg_normalize_nodes": graph.normalize_nodes_query,
+    "kg_normalize_edges": graph.normalize_edges_query,
+    "kg_role_counts": graph.role_counts_query,
+    "kg_resolve_nodes": graph.resolve_nodes_query,
+    "kg_resolve_edges": graph.resolve_edges_query,
+    "kg_person_stats": graph.person_stats_query,
+    "kg_adjacency": graph.adjacency_query,
+    "kg_node_scores": graph.node_scores_query,
+    "kg_top_films": graph.top_films_query,
+    "kg_top_people": graph.top_people_query,
+    "kg_filter_nodes": graph.filter_nodes_query,
+    "kg_one_hop": graph.one_hop_query,
     "append_films": maintenance.append_films_job,
     "update_films": maintenance.update_films_job,
     "delete_films": maintenance.delete_films_job,
