@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions import is_finite, split_pieces, trim_unicode_space
 from cinelake.operators.ranking import top_ranked
+from cinelake.sources.lake import materialize
 
 NODE_TYPES = ["Movie", "Person", "Company", "Genre", "User"]
 RELATIONS = ["ACTED_IN", "DIRECTED", "HAS_GENRE", "PRODUCED_BY", "RATED"]
@@ -439,8 +440,7 @@ def kg_ego_graph(
     enabled = [r for r in RELATIONS if rel_on[r]]
     visible = kg_filter_nodes(nodes, person_stats, show, vote, year).select("node_id")
     adjacency = kg_adjacency(edges)
-    members = kg_one_hop(adjacency, centers).join(visible, "node_id", "left_semi")
-    members = members.persist()
+    members = materialize(kg_one_hop(adjacency, centers).join(visible, "node_id", "left_semi"))
 
     degree = adjacency.groupBy(F.col("node").alias("end")).agg(F.count(F.lit(1)).alias("deg"))
     picked = edges.filter(F.col("rel").isin(*enabled)).select("source", "target", "rel", "weight")
