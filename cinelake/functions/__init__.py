@@ -2,7 +2,6 @@
 
 from cinelake.functions.numeric import finite_or_zero, half_up, is_finite, jround, pages
 from cinelake.functions.text import (
-    blank_to_null,
     leading_year,
     search_tokens,
     split_pieces,
@@ -11,7 +10,6 @@ from cinelake.functions.text import (
 )
 
 __all__ = [
-    "blank_to_null",
     "finite_or_zero",
     "half_up",
     "is_finite",

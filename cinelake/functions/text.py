@@ -36,12 +36,6 @@ def trim_unicode_space(col: Column) -> Column:
     return F.btrim(col, F.lit(UNICODE_SPACE))
 
 
-def blank_to_null(col: Column) -> Column:
-    """The trimmed text, or null when that is empty."""
-    t = trim_space(col)
-    return F.when(t != F.lit(""), t)
-
-
 def search_tokens(col: Column) -> Column:
     """Lower-cased search tokens of a text, as an array (empty for null text)."""
     return F.coalesce(

@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 from cinelake.functions import pages, trim_space
 from cinelake.operators.ranking import rank_all, top_ranked
 
-CATALOG_COLUMNS = [
-    "film_id", "title", "original_language", "overview", "release_date", "budget", "revenue",
-    "runtime", "vote_average", "vote_count", "popularity", "poster_path", "keywords",
-]
-
 # Column order of a catalogue list row (search page, top lists, details).
 LIST_COLUMNS = [
     "film_id", "title", "original_language", "overview", "runtime", "release_date",

@@ -9,7 +9,7 @@ from cinelake.operators import catalog
 from cinelake.operators import graph as g
 from cinelake.plans.outputs import publish_tables
 from cinelake.sources.lake import materialize
-from cinelake.sources.tables import read_table, read_tables
+from cinelake.sources.tables import read_tables
 
 
 def _normalized(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
