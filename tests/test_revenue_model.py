@@ -73,3 +73,51 @@ def test_explanations_rank_and_share(spark, sf_mid):
     assert all(sorted(r) == list(range(1, 11)) for r in per_film["rank"].apply(list))
     sums = per_film["pct"].sum()
     assert ((sums > 99.9) & (sums < 100.1) | (sums == 0)).all()
+
+
+def _jround(x, d):
+    return np.floor(x * 10**d + 0.5) / 10**d
+
+
+def test_reports_match_a_numpy_recomputation(spark, sf_mid):
+    feats = jobs.features_query(spark, sf_mid).toPandas()
+    x = feats[rm.FEATURES].to_numpy()
+    y = feats["y"].to_numpy()
+    beta = np.linalg.solve(x.T @ x + 2.0 * np.eye(11), x.T @ y)
+    res = y - x @ beta
+    n = len(res)
+
+    # Histogram: lo/hi at the rank positions, outliers folded into the end bins.
+    srt = np.sort(res)
+    lo, hi = srt[int(np.floor(0.05 * (n - 1)))], srt[int(np.floor(0.95 * (n - 1)))]
+    step = (hi - lo) / 18 or 1.0
+    bins = np.where(res < lo, 0, np.where(res >= hi, 17, np.minimum(17, np.floor((res - lo) / step))))
+    want = np.bincount(bins.astype(int), minlength=18)
+    got = jobs.histogram_query(spark, sf_mid).orderBy("bin").toPandas()
+    assert list(got["count"]) == list(want)
+    assert got["bin_from"][0] == pytest.approx(lo)
+
+    # Summary.
+    summary = jobs.summary_query(spark, sf_mid).first()
+    r2 = 1 - (res ** 2).sum() / ((y - y.mean()) ** 2).sum()
+    assert summary.n == n
+    assert summary.r2 == pytest.approx(_jround(r2, 4))
+    assert summary.residual_sd == pytest.approx(_jround(res.std(ddof=1), 5))
+
+    # Rankings: the largest rounded residual first, ties by id as a number.
+    feats["res4"] = np.round(res, 4)
+    feats["id_num"] = feats["film_id"].astype("int64")
+    over = feats.sort_values(["res4", "id_num", "loaded_at"], ascending=[False, True, True]).head(12)
+    got_over = jobs.rankings_query(spark, sf_mid).filter("side = 'over'").orderBy("rank").toPandas()
+    assert list(got_over["film_id"]) == list(over["film_id"])
+
+    # Explanations: contributions of the latest row per film.
+    latest = feats.sort_values("loaded_at").groupby("film_id").tail(1).set_index("film_id")
+    means = x.mean(axis=0)
+    expl = jobs.explain_query(spark, sf_mid).toPandas()
+    for film_id in list(latest.index[:25]):
+        row = latest.loc[film_id]
+        c = {f: _jround(beta[j] * (row[f] - means[j]), 5) for j, f in enumerate(rm.FEATURES) if j}
+        mine = expl[expl["film_id"] == film_id].set_index("feature")
+        for f, v in c.items():
+            assert mine.loc[f, "contribution"] == pytest.approx(v, abs=1e-9)
