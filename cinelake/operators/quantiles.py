@@ -16,45 +16,68 @@ from pyspark.sql import functions as F
 _ACCURACY = 20_000
 
 
-def _value_at(values: DataFrame, col: str, rank: int, n: int) -> float:
-    """The value at zero-based `rank` of `col` in ascending order; `n` is the row count."""
-    margin = 4.0 / _ACCURACY
-    while True:
+def _brackets(values: DataFrame, col: str, ranks: list[int], n: int, margin: float):
+    """Sketch brackets [lo, hi] around each rank, from one approximate-quantile pass.
+
+    A bound at the very ends (p = 0 or 1) is open, so the bracket covers the tail.
+    """
+    ps = []
+    for rank in ranks:
         p = (rank + 0.5) / n
-        lo_p, hi_p = max(0.0, p - margin), min(1.0, p + margin)
-        lo, hi = values.agg(
-            F.percentile_approx(col, [lo_p, hi_p], _ACCURACY).alias("b")
-        ).first()["b"]
-        if lo_p == 0.0:
-            lo = None
-        if hi_p == 1.0:
-            hi = None
-        x = F.col(col)
-        inside = F.lit(True)
-        if lo is not None:
-            inside = inside & (x >= F.lit(lo))
-        if hi is not None:
-            inside = inside & (x <= F.lit(hi))
-        below_cond = (x < F.lit(lo)) if lo is not None else F.lit(False)
-        counts = values.agg(
-            F.count_if(below_cond).alias("below"), F.count_if(inside).alias("inside")
-        ).first()
-        below, within = counts["below"], counts["inside"]
-        if below <= rank < below + within:
-            offset = rank - below
-            row = values.filter(inside).orderBy(x.asc()).offset(offset).limit(1).first()
-            return float(row[col])
-        margin *= 8
+        ps += [max(0.0, p - margin), min(1.0, p + margin)]
+    bounds = values.agg(F.percentile_approx(col, ps, _ACCURACY).alias("b")).first()["b"]
+    out = []
+    for i in range(len(ranks)):
+        lo_p, hi_p = ps[2 * i], ps[2 * i + 1]
+        out.append((None if lo_p == 0.0 else bounds[2 * i], None if hi_p == 1.0 else bounds[2 * i + 1]))
+    return out
+
+
+def _inside(x, lo, hi):
+    cond = F.lit(True)
+    if lo is not None:
+        cond = cond & (x >= F.lit(lo))
+    if hi is not None:
+        cond = cond & (x <= F.lit(hi))
+    return cond
 
 
 def order_statistics(df: DataFrame, col: str, ranks: list[int], n: int | None = None) -> list[float]:
-    """Exact values at the given zero-based ascending ranks of a non-null numeric column."""
+    """Exact values at the given zero-based ascending ranks of a non-null numeric column.
+
+    One sketch pass brackets every rank and one counting pass places every
+    rank inside its bracket; only the rows of each bracket are then sorted. A
+    bracket that misses its rank is widened and retried.
+    """
     values = df.select(F.col(col).cast("double").alias(col)).filter(F.col(col).isNotNull())
     if n is None:
         n = values.count()
     if any(r < 0 or r >= n for r in ranks):
         raise ValueError(f"ranks must lie in 0..{n - 1}")
-    return [_value_at(values, col, r, n) for r in ranks]
+    x = F.col(col)
+    result: dict[int, float] = {}
+    pending, margin = sorted(set(ranks)), 4.0 / _ACCURACY
+    while pending:
+        brackets = _brackets(values, col, pending, n, margin)
+        counts = values.agg(*[
+            agg
+            for i, (lo, hi) in enumerate(brackets)
+            for agg in (
+                F.count_if(x < F.lit(lo) if lo is not None else F.lit(False)).alias(f"below_{i}"),
+                F.count_if(_inside(x, lo, hi)).alias(f"inside_{i}"),
+            )
+        ]).first()
+        missed = []
+        for i, rank in enumerate(pending):
+            lo, hi = brackets[i]
+            below, within = counts[f"below_{i}"], counts[f"inside_{i}"]
+            if below <= rank < below + within:
+                row = values.filter(_inside(x, lo, hi)).orderBy(x.asc()).offset(rank - below).limit(1).first()
+                result[rank] = float(row[col])
+            else:
+                missed.append(rank)
+        pending, margin = missed, margin * 8
+    return [result[r] for r in ranks]
 
 
 def exact_median(df: DataFrame, col: str, n: int) -> float:
