@@ -9,7 +9,7 @@ partition of a film that draws a large share of reviews.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions import half_up, pages, search_tokens
@@ -210,3 +210,23 @@ def hot_reviews(enriched: DataFrame, limit: int = 5) -> DataFrame:
     """Highest-rated reviews, newest first among equal ratings."""
     order = [F.col("rating").desc_nulls_last(), *_newest()]
     return top_ranked(enriched, order, limit).select(*_PAGE_COLUMNS)
+
+
+def review_sentiment_mix(reviews: DataFrame) -> DataFrame:
+    """Per film, how its distinct reviews split across sentiments, with each share of the film.
+
+    Sentiment is the stored label trimmed and capitalised ('neutral' and
+    'Neutral' are one class); a missing label counts as 'Neutral', as on the
+    review cards. Share is count / film total, rounded half-up to 4 decimals.
+    """
+    low = F.lower(F.trim(F.col("sentiment")))
+    label = F.concat(F.upper(F.substring(low, 1, 1)), F.substring(low, 2, 1 << 30))
+    label = F.when(F.col("sentiment").isNull() | (label == ""), F.lit("Neutral")).otherwise(label)
+    counts = distinct_reviews(reviews.select("review_id", "film_id", "sentiment")).groupBy(
+        "film_id", label.alias("sentiment")
+    ).agg(F.count(F.lit(1)).alias("review_count"))
+    total = F.sum("review_count").over(Window.partitionBy("film_id"))
+    return counts.select(
+        "film_id", "sentiment", "review_count",
+        half_up(F.col("review_count") / total, 4).alias("share"),
+    )

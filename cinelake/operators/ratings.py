@@ -76,7 +76,7 @@ def rating_gap_extremes(gaps: DataFrame, limit: int = 12) -> DataFrame:
     Uses the rounded delta, so a gap that rounds to 0.00 is on neither side.
     """
     _check_range("limit", limit, 1, 50)
-    as_number = F.col("film_id").cast("bigint")
+    as_number = F.col("film_id").try_cast("bigint")
     higher = top_ranked(
         gaps.filter(F.col("delta") > 0),
         [F.col("delta").desc(), F.col("rating_count").desc(), as_number.asc(), F.col("film_id")],
@@ -90,3 +90,16 @@ def rating_gap_extremes(gaps: DataFrame, limit: int = 12) -> DataFrame:
     cols = ["side", "rank", "film_id", "title", "year", "user_avg", "user_avg_on_ten",
             "tmdb_avg", "delta", "rating_count"]
     return higher.select(*cols).unionByName(lower.select(*cols))
+
+
+def monthly_rating_totals(ratings: DataFrame) -> DataFrame:
+    """Per film and calendar month of rated_at: rating sum and row count, for score trend lines.
+
+    Late events land in the month they were rated in, not the month they
+    arrived. A film with a large share of ratings costs one partial row per
+    task and month, as in `rating_totals`.
+    """
+    month = F.trunc(F.to_date(F.col("rated_at")), "month").alias("month")
+    return ratings.groupBy("film_id", month).agg(
+        F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count")
+    )

@@ -204,7 +204,7 @@ def residual_rankings(scored: DataFrame, limit: int = 12) -> DataFrame:
         half_up(F.col("prediction"), 4).alias("predicted_log_revenue"),
         half_up(F.col("residual"), 4).alias("residual"),
     )
-    ties = [F.col("film_id").cast("bigint").asc(), F.col("film_id").asc(), F.col("loaded_at").asc()]
+    ties = [F.col("film_id").try_cast("bigint").asc(), F.col("film_id").asc(), F.col("loaded_at").asc()]
     cols = ["side", "rank", "film_id", "title", "year", "vote_average", "revenue", "budget",
             "actual_log_revenue", "predicted_log_revenue", "residual"]
     over = top_ranked(rounded, [F.col("residual").desc(), *ties], limit).withColumn("side", F.lit("over"))

@@ -80,3 +80,8 @@ def latest_reviews_query(spark: SparkSession, source_dir: str, limit: int = 10)
 
 def hot_reviews_query(spark: SparkSession, source_dir: str, limit: int = 5) -> DataFrame:
     return ops.hot_reviews(_enriched(spark, source_dir), limit)
+
+
+def sentiment_mix_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per film, the split of its reviews across sentiments."""
+    return ops.review_sentiment_mix(read_table(spark, source_dir, "film_reviews"))

@@ -4,7 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.operators.ratings import rating_gap_extremes, rating_gaps, rating_totals
+from cinelake.operators.ratings import (
+    monthly_rating_totals,
+    rating_gap_extremes,
+    rating_gaps,
+    rating_totals,
+)
 from cinelake.plans.outputs import publish_tables
 from cinelake.sources.tables import read_table
 
@@ -30,3 +35,8 @@ def gap_extremes_job(
     """The rating-comparison job: both extreme lists written as one table."""
     extremes = rating_gap_extremes(gaps_query(spark, source_dir, min_count), limit)
     return publish_tables(spark, "rating_gap_extremes", {"extremes": extremes}, root)["extremes"]
+
+
+def monthly_totals_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rating sums and counts per film and month of rating."""
+    return monthly_rating_totals(read_table(spark, source_dir, "audience_ratings"))

@@ -53,6 +53,8 @@ QUERIES = {
     "top_billed_cast_counts": revenue_model.top_billed_query,
     "revenue_features": revenue_model.features_query,
     "rating_totals_stream": streams.rating_totals_stream_job,
+    "monthly_rating_totals": ratings.monthly_totals_query,
+    "review_sentiment_mix": community.sentiment_mix_query,
     "review_stats_stream": streams.review_stats_stream_job,
     "kg_normalize_nodes": graph.normalize_nodes_query,
     "kg_normalize_edges": graph.normalize_edges_query,
