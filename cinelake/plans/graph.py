@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinelake.operators import catalog
 from cinelake.operators import graph as g
 from cinelake.plans.outputs import publish_tables
-from cinelake.sources.lake import materialize
+from cinelake.sources.lake import current_location, materialize
 from cinelake.sources.tables import read_tables
 
 
@@ -116,3 +116,16 @@ def from_catalog_query(spark: SparkSession, source_dir: str) -> DataFrame:
         .join(catalog.joined_names(directors, "director_name", "directors"), "film_id", "left")
     )
     return g.kg_from_catalog(details)
+
+
+def load_built_graph(spark: SparkSession, root: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The resolved (nodes, edges) of the newest committed graph build, for the graph queries.
+
+    The operators in `cinelake.operators.graph` take these tables directly, so
+    a serving job resolves the graph once with `build_job` and then answers
+    every filter, top list, hub, one-hop and ego query from the stored copy.
+    """
+    location = current_location(spark, "kg_build", root)
+    if location is None:
+        raise FileNotFoundError("no committed graph build; run build_job first")
+    return spark.read.parquet(f"{location}/nodes"), spark.read.parquet(f"{location}/edges")

@@ -86,3 +86,8 @@ def read_kg_edges_csv(spark: SparkSession, path: str) -> DataFrame:
     desc_source = "desc" if "desc" in raw.columns else "edge_desc"
     cols = [_text_or_empty(raw, c).alias(c) for c in EDGE_COLUMNS[:-1]]
     return raw.select(*cols, _text_or_empty(raw, desc_source).alias("desc"))
+
+
+def read_kg_csv(spark: SparkSession, nodes_path: str, edges_path: str) -> tuple[DataFrame, DataFrame]:
+    """Both graph exports read back as text: (nodes, edges)."""
+    return read_kg_nodes_csv(spark, nodes_path), read_kg_edges_csv(spark, edges_path)

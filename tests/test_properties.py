@@ -47,3 +47,17 @@ def test_materialize_keeps_rows(spark):
     df = spark.range(100).withColumn("sq", F.col("id") * F.col("id"))
     copy = materialize(df)
     assert sorted(r.sq for r in copy.collect()) == [i * i for i in range(100)]
+
+
+def test_graph_queries_run_on_the_stored_build(spark, sf_small):
+    from cinelake.operators import graph as g
+    from cinelake.plans import graph as graph_jobs
+
+    counts = {r.graph_table: r.row_count for r in graph_jobs.build_job(spark, sf_small).collect()}
+    nodes, edges = graph_jobs.load_built_graph(spark)
+    assert (nodes.count(), edges.count()) == (counts["nodes"], counts["edges"])
+    assert nodes.groupBy("node_id").count().filter("count > 1").count() == 0
+    ends = edges.select(F.col("source").alias("node_id")).union(edges.select("target"))
+    assert ends.join(nodes, "node_id", "left_anti").count() == 0
+    stats = g.kg_person_stats(edges)
+    assert g.kg_top_people(stats, "director").count() > 0
