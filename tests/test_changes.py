@@ -50,6 +50,7 @@ def test_inserts_get_ids_after_the_largest(spark):
 
 
 def _accounts(spark, names):
+    # Made-up accounts for the test.
     rows = [(i + 1, n, None, None, None, "USER", 1, T0, None) for i, n in enumerate(names)]
     return spark.createDataFrame(rows, ACCOUNTS)
 

@@ -124,6 +124,7 @@ def test_poster_candidates(spark):
 
 
 def test_review_card_dates(spark):
+    # Made-up reviews for the test.
     times = [dt.datetime(2024, 1, 2, 3, 4), dt.datetime(2024, 1, 2, 3, 4, 5),
              dt.datetime(2024, 1, 2, 3, 4, 0, 120000), dt.datetime(2024, 1, 2, 3, 4, 5, 123456), None]
     enriched = spark.createDataFrame(
@@ -140,6 +141,7 @@ def test_review_card_dates(spark):
 
 
 def test_account_keyword_tokens(spark):
+    # Made-up accounts for the test.
     accounts = spark.createDataFrame(
         [(1, "Bob_Smith", None), (2, "carol", "Mr. Smith!"), (3, "ab", "x y"), (4, "dave", None)],
         "account_id bigint, username string, nickname string",
