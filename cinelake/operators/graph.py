@@ -514,3 +514,48 @@ def kg_from_catalog(details: DataFrame) -> DataFrame:
     return details.select("film_id", F.posexplode(star).alias("position", "n")).select(
         "film_id", F.col("position").cast("int"), "n.node_type", "n.label", "n.edge_label"
     )
+
+
+# ------------------------------------------------------- CSV export records
+
+def _text_number(text: Column) -> Column:
+    """A CSV field read as a number: empty text is 0, unparsable text is NaN."""
+    t = trim_unicode_space(text)
+    parsed = F.when(t.rlike(_NUMBER), t.try_cast("double"))
+    return (
+        F.when(t == "", F.lit(0.0))
+        .when(t.isin("Infinity", "+Infinity"), F.lit(float("inf")))
+        .when(t == "-Infinity", F.lit(float("-inf")))
+        .otherwise(F.coalesce(parsed, F.lit(float("nan"))))
+    )
+
+
+def kg_nodes_from_records(records: DataFrame) -> DataFrame:
+    """Node CSV records (all text) in the shape of the node table.
+
+    The file order becomes `seq`, so 'first row' means first in the export,
+    as for a reader that walks the file. An unparsable size score counts as 0.
+    """
+    size = _text_number(F.col("size_score"))
+    return records.select(
+        "node_id",
+        "label",
+        F.col("type").alias("node_type"),
+        F.when(F.isnan(size), F.lit(0.0)).otherwise(size).alias("size_score"),
+        "year",
+        "vote_average",
+        F.monotonically_increasing_id().alias("seq"),
+    )
+
+
+def kg_edges_from_records(records: DataFrame) -> DataFrame:
+    """Edge CSV records (all text) in the shape of the edge table.
+
+    An empty weight field is 0; unparsable text becomes NaN, which edge
+    resolution turns into weight 1.
+    """
+    return records.select(
+        "source", "target", "rel",
+        _text_number(F.col("weight")).alias("weight"),
+        F.col("desc").alias("edge_desc"),
+    )

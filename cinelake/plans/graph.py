@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from cinelake.operators import catalog
 from cinelake.operators import graph as g
+from cinelake.plans.exports import export_table
 from cinelake.plans.outputs import publish_tables
+from cinelake.sources.kg_csv import read_kg_csv
 from cinelake.sources.lake import current_location, materialize
 from cinelake.sources.tables import read_tables
 
@@ -129,3 +131,33 @@ def load_built_graph(spark: SparkSession, root: str | None = None) -> tuple[Data
     if location is None:
         raise FileNotFoundError("no committed graph build; run build_job first")
     return spark.read.parquet(f"{location}/nodes"), spark.read.parquet(f"{location}/edges")
+
+
+def build_from_csv_job(
+    spark: SparkSession,
+    source_dir: str,
+    nodes_path: str | None = None,
+    edges_path: str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """The graph build fed by CSV exports, as the graph viewer receives them.
+
+    Without paths, the folder's graph tables are exported first. Node order
+    in the files decides 'first row' during resolution. Writes the resolved
+    tables as one run and returns their row counts.
+    """
+    nodes_path = nodes_path or export_table(spark, source_dir, "kg_nodes", root)
+    edges_path = edges_path or export_table(spark, source_dir, "kg_edges", root)
+    node_records, edge_records = read_kg_csv(spark, nodes_path, edges_path)
+    nodes = g.kg_normalize_nodes(materialize(g.kg_nodes_from_records(node_records)))
+    edges = g.kg_normalize_edges(g.kg_edges_from_records(edge_records))
+    resolved = materialize(g.kg_resolve_nodes(nodes, g.kg_role_counts(edges)))
+    written = publish_tables(
+        spark, "kg_build_from_csv",
+        {"nodes": resolved, "edges": g.kg_resolve_edges(edges, resolved)}, root,
+    )
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("graph_table"), "row_count")
+        for name, df in written.items()
+    ]
+    return counts[0].unionByName(counts[1])

@@ -56,3 +56,34 @@ def test_edge_desc_header_accepted(spark):
         fh.write('source,target,rel,weight,edge_desc\n1,2,ACTED_IN,,"as ""lead"", uncredited"\n')
     rows = kg_csv.read_kg_edges_csv(spark, folder).collect()
     assert [tuple(r) for r in rows] == [("1", "2", "ACTED_IN", "", 'as "lead", uncredited')]
+
+
+def test_csv_weights_and_sizes_follow_text_rules(spark):
+    from cinelake.operators import graph as g
+
+    edges = spark.createDataFrame(
+        [("1", "2", "ACTED_IN", "", ""), ("1", "2", "ACTED_IN", "abc", ""), ("1", "2", "ACTED_IN", "0.8", "")],
+        "source string, target string, rel string, weight string, desc string",
+    )
+    nodes = spark.createDataFrame(
+        [("1", "p", "Person", "", "", ""), ("2", "m", "Movie", "0.5", "1999", "7.1")],
+        "node_id string, label string, type string, size_score string, year string, vote_average string",
+    )
+    n = g.kg_normalize_nodes(g.kg_nodes_from_records(nodes))
+    e = g.kg_normalize_edges(g.kg_edges_from_records(edges))
+    resolved = g.kg_resolve_nodes(n, g.kg_role_counts(e))
+    weights = sorted(r.weight for r in g.kg_resolve_edges(e, resolved).collect())
+    assert weights == [0.0, 0.8, 1.0]
+    sizes = {r.node_id: r.size_score for r in resolved.collect()}
+    assert sizes == {"1": 0.0, "2": 0.5}
+
+
+def test_build_from_exports(spark, sf_small):
+    from cinelake.plans import graph as graph_jobs
+
+    counts = {r.graph_table: r.row_count for r in graph_jobs.build_from_csv_job(spark, sf_small).collect()}
+    direct = {r.graph_table: r.row_count for r in graph_jobs.build_job(spark, sf_small).collect()}
+    assert counts["nodes"] > 0 and counts["edges"] > 0
+    # Only node order may differ between the two inputs, which can move a
+    # few collisions; the totals stay close.
+    assert abs(counts["nodes"] - direct["nodes"]) <= 0.02 * direct["nodes"]
