@@ -9,11 +9,10 @@ ratings) before it meets the film table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions import half_up, is_finite, leading_year, trim_space
-from cinelake.operators.ranking import top_ranked
 
 
 def _check_range(name: str, value: int, lo: int, hi: int) -> None:
@@ -74,22 +73,21 @@ def rating_gap_extremes(gaps: DataFrame, limit: int = 12) -> DataFrame:
     """The films rated furthest above ('higher') and below ('lower') their catalogue score.
 
     Uses the rounded delta, so a gap that rounds to 0.00 is on neither side.
+    Both lists come from one pass: the size of the gap orders each side (delta
+    descending above, ascending below), and the per-side rank filter lets each
+    task keep only its best `limit` rows per side before the shuffle.
     """
     _check_range("limit", limit, 1, 50)
-    as_number = F.col("film_id").try_cast("bigint")
-    higher = top_ranked(
-        gaps.filter(F.col("delta") > 0),
-        [F.col("delta").desc(), F.col("rating_count").desc(), as_number.asc(), F.col("film_id")],
-        limit,
-    ).withColumn("side", F.lit("higher"))
-    lower = top_ranked(
-        gaps.filter(F.col("delta") < 0),
-        [F.col("delta").asc(), F.col("rating_count").desc(), as_number.asc(), F.col("film_id")],
-        limit,
-    ).withColumn("side", F.lit("lower"))
-    cols = ["side", "rank", "film_id", "title", "year", "user_avg", "user_avg_on_ten",
-            "tmdb_avg", "delta", "rating_count"]
-    return higher.select(*cols).unionByName(lower.select(*cols))
+    delta = F.col("delta")
+    signed = gaps.filter(delta != 0).withColumn(
+        "side", F.when(delta > 0, F.lit("higher")).otherwise(F.lit("lower"))
+    )
+    order = [F.abs(delta).desc(), F.col("rating_count").desc(),
+             F.col("film_id").try_cast("bigint").asc(), F.col("film_id").asc()]
+    rank = F.row_number().over(Window.partitionBy("side").orderBy(*order)).cast("int")
+    ranked = signed.withColumn("rank", rank).filter(F.col("rank") <= limit)
+    return ranked.select("side", "rank", "film_id", "title", "year", "user_avg", "user_avg_on_ten",
+                         "tmdb_avg", "delta", "rating_count")
 
 
 def monthly_rating_totals(ratings: DataFrame) -> DataFrame:

@@ -23,7 +23,6 @@ from cinelake.operators.meta import (
     top_billed_cast_counts,
 )
 from cinelake.operators.quantiles import order_statistics
-from cinelake.operators.ranking import top_ranked
 
 # Model inputs in coefficient order.
 FEATURES = [
@@ -204,12 +203,17 @@ def residual_rankings(scored: DataFrame, limit: int = 12) -> DataFrame:
         half_up(F.col("prediction"), 4).alias("predicted_log_revenue"),
         half_up(F.col("residual"), 4).alias("residual"),
     )
-    ties = [F.col("film_id").try_cast("bigint").asc(), F.col("film_id").asc(), F.col("loaded_at").asc()]
+    # One pass for both lists: every row enters each side once, ordered by
+    # residual (descending for 'over', ascending for 'under'); the per-side
+    # rank filter keeps each task's best `limit` rows per side.
+    sides = rounded.withColumn("side", F.explode(F.array(F.lit("over"), F.lit("under"))))
+    key = F.when(F.col("side") == "over", F.col("residual")).otherwise(-F.col("residual")) + 0.0
+    order = [key.desc(), F.col("film_id").try_cast("bigint").asc(), F.col("film_id").asc(),
+             F.col("loaded_at").asc()]
+    rank = F.row_number().over(Window.partitionBy("side").orderBy(*order)).cast("int")
     cols = ["side", "rank", "film_id", "title", "year", "vote_average", "revenue", "budget",
             "actual_log_revenue", "predicted_log_revenue", "residual"]
-    over = top_ranked(rounded, [F.col("residual").desc(), *ties], limit).withColumn("side", F.lit("over"))
-    under = top_ranked(rounded, [F.col("residual").asc(), *ties], limit).withColumn("side", F.lit("under"))
-    return over.select(*cols).unionByName(under.select(*cols))
+    return sides.withColumn("rank", rank).filter(F.col("rank") <= limit).select(*cols)
 
 
 def explain_predictions(

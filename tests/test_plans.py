@@ -86,3 +86,11 @@ def test_year_filter_reaches_the_scan(spark, sf_small):
 def test_review_pages_cut_each_film_early(spark, sf_small):
     plan = _plan(community.reviews_by_film_query(spark, sf_small))
     assert "WindowGroupLimit" in plan
+
+
+def test_ranked_lists_take_one_pass_with_per_side_limits(spark, sf_small):
+    from cinelake.operators.ratings import rating_gap_extremes
+
+    plan = _plan(rating_gap_extremes(ratings.gaps_query(spark, sf_small)))
+    assert "WindowGroupLimit" in plan
+    assert plan.count("FileScan parquet") == 2  # ratings and film metadata, once each
