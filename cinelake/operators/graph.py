@@ -393,17 +393,18 @@ def kg_hub_graph(
     else:
         raise ValueError("kind is None, 'movie', 'actor' or 'director'")
     hub = HUB_IDS[kind]
-    node_rows = members.select(
-        F.lit("node").alias("element"), "node_id", F.lit(None).cast("string").alias("source"),
-        F.lit(None).cast("string").alias("target"), F.lit(None).cast("string").alias("rel"),
-        F.lit(None).cast("double").alias("weight"),
-    )
-    edge_rows = members.select(
-        F.lit("edge").alias("element"), F.lit(None).cast("string").alias("node_id"),
-        F.lit(hub).alias("source"), F.col("node_id").alias("target"),
-        F.lit(HUB_REL).alias("rel"), F.lit(HUB_WEIGHT).alias("weight"),
-    )
-    return _hub_node(spark, kind).unionByName(node_rows).unionByName(edge_rows)
+    # Each member gives its node row and its hub edge in one pass over the top list.
+    none_s, none_d = F.lit(None).cast("string"), F.lit(None).cast("double")
+    rows = F.array(
+        F.struct(F.lit("node").alias("element"), F.col("node_id").alias("node_id"),
+                 none_s.alias("source"), none_s.alias("target"), none_s.alias("rel"),
+                 none_d.alias("weight")),
+        F.struct(F.lit("edge").alias("element"), none_s.alias("node_id"), F.lit(hub).alias("source"),
+                 F.col("node_id").alias("target"), F.lit(HUB_REL).alias("rel"),
+                 F.lit(HUB_WEIGHT).alias("weight")),
+    )
+    member_rows = members.select(F.inline(rows))
+    return _hub_node(spark, kind).unionByName(member_rows)
 
 
 def kg_one_hop(adjacency: DataFrame, centers: DataFrame) -> DataFrame:
