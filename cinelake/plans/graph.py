@@ -20,16 +20,20 @@ def _normalized(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFr
 
 
 def resolve(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Resolved nodes and edges, as plans over the raw exports."""
+    """Resolved nodes (written once) and resolved edges (a plan over them).
+
+    Resolving nodes needs the role counts, a full pass over the edges; the
+    resolved nodes are then read by both edge-end lookups and by most graph
+    queries, so they are written once instead of recomputed per use.
+    """
     nodes, edges = _normalized(spark, source_dir)
-    resolved = g.kg_resolve_nodes(nodes, g.kg_role_counts(edges))
+    resolved = materialize(g.kg_resolve_nodes(nodes, g.kg_role_counts(edges)))
     return resolved, g.kg_resolve_edges(edges, resolved)
 
 
 def _resolved_materialized(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     nodes, edges = resolve(spark, source_dir)
-    nodes = materialize(nodes)
-    return nodes, materialize(g.kg_resolve_edges(_normalized(spark, source_dir)[1], nodes))
+    return nodes, materialize(edges)
 
 
 def normalize_nodes_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -45,7 +49,8 @@ def role_counts_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def resolve_nodes_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return resolve(spark, source_dir)[0]
+    nodes, edges = _normalized(spark, source_dir)
+    return g.kg_resolve_nodes(nodes, g.kg_role_counts(edges))
 
 
 def resolve_edges_query(spark: SparkSession, source_dir: str) -> DataFrame:
