@@ -267,7 +267,14 @@ def apply_changes(spec: Entity, table: DataFrame, changes: DataFrame) -> Applied
     new_rows = _numbered_inserts(spec, table, inserts)
 
     key = spec.key
-    born = table.select(key).distinct().withColumn("born", F.lit(-1).cast("bigint")).unionByName(
+    # Lifetimes matter only for ids the batch names, so stored ids are first
+    # cut to those targets: every later step is sized by the batch, and the
+    # stored table is touched only by a semi-join and the final overlay.
+    targets = updates.select(F.col("target_id").alias(key)).unionByName(
+        deletes.select(F.col("target_id").alias(key))
+    ).distinct()
+    stored = table.select(key).join(targets, key, "left_semi").distinct()
+    born = stored.withColumn("born", F.lit(-1).cast("bigint")).unionByName(
         new_rows.select(key, F.col("change_seq").alias("born"))
     )
     ends = (
