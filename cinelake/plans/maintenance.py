@@ -70,6 +70,10 @@ def register_accounts_job(spark: SparkSession, source_dir: str, root: str | None
 def apply_change_log_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Replay the whole batch on the three tables; write three snapshots, refusals and a summary.
 
+    Beside the snapshots the run writes `applied_changes`, one row per change
+    that took effect (or was refused), so the summary is counted from that
+    written table instead of replaying the batch a second time.
+
     Every output is computed from the inputs alone, so a rerun over the same
     inputs writes the same snapshots and never applies a change twice.
     """
@@ -83,20 +87,23 @@ def apply_change_log_job(spark: SparkSession, source_dir: str, root: str | None
             rejected = applied.rejected
         summaries.append((entity, applied))
     tables["rejected_accounts"] = rejected
-    written = publish_tables(spark, "apply_change_log", tables, root)
     kinds = ("inserted", "updated", "deleted", "rejected")
     events = None
     for entity, applied in summaries:
         for kind in kinds:
-            part = getattr(applied, kind).select(F.lit(entity).alias("entity"), F.lit(kind).alias("kind"))
+            part = getattr(applied, kind).select(
+                F.lit(entity).alias("entity"), F.lit(kind).alias("kind"), "change_seq"
+            )
             events = part if events is None else events.unionByName(part)
-    sizes = None
+    tables["applied_changes"] = events
+    written = publish_tables(spark, "apply_change_log", tables, root)
+    counted_parts = written["applied_changes"].select("entity", "kind")
     for entity, _ in summaries:
         part = written[_TABLES[entity]].select(F.lit(entity).alias("entity"), F.lit("rows_after").alias("kind"))
-        sizes = part if sizes is None else sizes.unionByName(part)
+        counted_parts = counted_parts.unionByName(part)
     counted = {
         (r.entity, r.kind): r["n"]
-        for r in events.unionByName(sizes).groupBy("entity", "kind").agg(F.count(F.lit(1)).alias("n")).collect()
+        for r in counted_parts.groupBy("entity", "kind").agg(F.count(F.lit(1)).alias("n")).collect()
     }
     rows = [
         (entity, *[counted.get((entity, k), 0) for k in (*kinds, "rows_after")])
