@@ -173,3 +173,15 @@ def quality_verdicts(docs: DataFrame, steps: int = 3, root: str | None = None, k
     rejected = rows.filter("base_failed").withColumn("kept", F.lit(False))
     columns = ["doc_id", *STATISTICS, "base_failed", "kept", *keep]
     return judged.select(*columns).unionByName(rejected.select(*columns))
+
+
+def passing_documents(docs: DataFrame, root: str | None = None) -> DataFrame:
+    """The documents that `quality_verdicts` keeps, with all their columns."""
+    digest = F.xxhash64(F.col("text"))
+    narrow = docs.select("doc_id", *KEYS, "text", digest.alias("digest"))
+    rejected = materialize(
+        quality_verdicts(narrow, root=root, keep=("digest",)).filter("not kept")
+        .select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")), root,
+    )
+    same = docs["doc_id"].eqNullSafe(rejected["_id"]) & (digest == rejected["_digest"])
+    return docs.join(rejected, same, "left_anti")

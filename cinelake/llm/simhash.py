@@ -166,3 +166,11 @@ def near_duplicates(
     return prints.join(named, "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2, root: str | None = None) -> DataFrame:
+    """The documents without near-duplicates of a smaller doc_id. Documents without an id stay."""
+    others = materialize(
+        near_duplicates(docs, shingle, max_bits, root).filter("doc_id != component_id").select("doc_id"), root
+    )
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
