@@ -25,12 +25,27 @@ _EDGES = " .,;:!?\"'()[]"
 def units(text: str, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int, bytes]]:
     """(start, end, digest) of every sentence with at least `least_words` words.
 
-    Case, white space and marks around the sentence don't count for the digest.
+    Shorter sentences in a row count as one, if together they are long enough.
+    Case, white space and marks around a sentence don't count for the digest.
     """
+    short: list[tuple[int, int]] = []
+    short_words: list[str] = []
+
+    def joined() -> Iterator[tuple[int, int, bytes]]:
+        if len(short_words) >= least_words:
+            yield short[0][0], short[-1][1], xxhash.xxh3_128_digest(" ".join(short_words))
+        short.clear()
+        short_words.clear()
+
     for found in _UNIT.finditer(text):
         words = found[0].strip(_EDGES).lower().split()
         if len(words) >= least_words:
+            yield from joined()
             yield found.start(), found.end(), xxhash.xxh3_128_digest(" ".join(words))
+        else:
+            short.append(found.span())
+            short_words += words
+    yield from joined()
 
 
 def _digests(least_words: int):
