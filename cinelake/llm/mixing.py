@@ -56,26 +56,28 @@ def _with_shares(
         "_whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     ).withColumn("_rest", F.round(F.col("target") - F.col("_whole") * F.col("source_size")).cast("bigint"))
 
-    in_order = Window.partitionBy("_source").orderBy("_its").rowsBetween(Window.unboundedPreceding, -1)
-    plan = materialize(
-        buckets.withColumnsRenamed({"source": "_source", "_bucket": "_its"})
-        .withColumn("_before", F.coalesce(F.sum("_in_bucket").over(in_order), F.lit(0)))
-        .join(targets, F.col("_source").eqNullSafe(F.col("source"))).drop("source"), root,
+    # For each source one row: buckets below `_cut` are taken whole, those beyond it not at all,
+    # and of the bucket itself `_left` words.
+    in_order = Window.partitionBy("source").orderBy("_bucket")
+    fits = F.sum("_in_bucket").over(in_order) <= F.col("_rest")
+    ends = (
+        buckets.withColumnRenamed("source", "_source")
+        .join(targets, F.col("_source").eqNullSafe(F.col("source")))
+        .select("source", "source_size", "target", "_whole", "_rest", "_bucket", "_in_bucket", fits.alias("_fits"))
+        .groupBy(F.col("source").alias("_source")).agg(
+            *[F.first(c).alias(c) for c in ("source_size", "target", "_whole")],
+            F.coalesce(F.min(F.when(~F.col("_fits"), F.col("_bucket"))), F.lit(BUCKETS)).alias("_cut"),
+            (F.first("_rest") - F.coalesce(F.sum(F.when(F.col("_fits"), F.col("_in_bucket"))), F.lit(0))).alias("_left"),
+        )
     )
-    planned = rows.join(
-        plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_bucket") == F.col("_its"))
-    )
-    # Buckets below the rest of the target are taken whole, and those beyond it not at all;
-    # only the bucket where it ends has to be put in order.
-    room = F.col("_rest") - F.col("_before")
-    is_cut = (room > 0) & (room < F.col("_in_bucket"))
+    planned = rows.join(materialize(ends, root), F.col("source").eqNullSafe(F.col("_source")))
     documents = (
-        Window.partitionBy("source", "_bucket").orderBy("_order", "doc_id", "size")
+        Window.partitionBy("source").orderBy("_order", "doc_id", "size")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    left = room - F.coalesce(F.sum("size").over(documents), F.lit(0))
-    cut = planned.filter(is_cut).withColumn("_part", F.least("size", F.greatest(F.lit(0), left)))
-    others = planned.filter(~is_cut).withColumn("_part", F.when(room > 0, F.col("size")).otherwise(0))
+    left = F.col("_left") - F.coalesce(F.sum("size").over(documents), F.lit(0))
+    cut = planned.filter("_bucket = _cut").withColumn("_part", F.least("size", F.greatest(F.lit(0), left)))
+    others = planned.filter("_bucket != _cut").withColumn("_part", F.when(F.col("_bucket") < F.col("_cut"), F.col("size")).otherwise(0))
     return cut.unionByName(others)
 
 

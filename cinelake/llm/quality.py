@@ -176,12 +176,9 @@ def quality_verdicts(docs: DataFrame, steps: int = 3, root: str | None = None, k
 
 
 def passing_documents(docs: DataFrame, root: str | None = None) -> DataFrame:
-    """The documents that `quality_verdicts` keeps, with all their columns."""
-    digest = F.xxhash64(F.col("text"))
-    narrow = docs.select("doc_id", *KEYS, "text", digest.alias("digest"))
-    rejected = materialize(
-        quality_verdicts(narrow, root=root, keep=("digest",)).filter("not kept")
-        .select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")), root,
-    )
-    same = docs["doc_id"].eqNullSafe(rejected["_id"]) & (digest == rejected["_digest"])
-    return docs.join(rejected, same, "left_anti")
+    """The documents that `quality_verdicts` keeps, with all their columns.
+
+    Documents are stored beside their statistics, so the verdict meets its text without a join.
+    """
+    stored = docs.select("doc_id", *KEYS, "text", F.struct(*docs.columns).alias("_doc"))
+    return quality_verdicts(stored, root=root, keep=("_doc",)).filter("kept").select("_doc.*")
