@@ -58,7 +58,7 @@ def count_tokens(
 
     `cache` is a folder of stored counts on storage that all executors share;
     new counts are appended to it. A rerun after a failure may append a count
-    twice, which reading evens out. Null text counts as empty and has no
+    twice, as may a row that repeats with its id; reading evens that out. Null text counts as empty and has no
     tokens. Repeated rows and null ids are kept as they are; other columns are
     ignored.
     """
