@@ -113,10 +113,10 @@ def _ordering(key: str, descending: bool) -> list[Column]:
 def with_genres(films: DataFrame, genres: DataFrame) -> DataFrame:
     """Attach the joined genre names to a short list of films.
 
-    The genre bridge is first cut to the listed films by a broadcast
-    semi-join; `films` is a page or a top list, bounded by its limit.
+    The genre bridge is first cut to the listed films by a semi-join. The
+    planner broadcasts the ids if they are few.
     """
-    ids = F.broadcast(films.select("film_id"))
+    ids = films.select("film_id")
     names = joined_names(genres.join(ids, "film_id", "left_semi"), "genre_name", "genres")
     return films.join(names, "film_id", "left")
 
@@ -145,7 +145,7 @@ def search_films(
     else:
         keyed = matching.groupBy("film_id").agg(F.max(key).alias(key))
     page_ids = top_ranked(keyed, _ordering(key, descending), page_size, (page - 1) * page_size)
-    rows = catalog.join(F.broadcast(page_ids.select("film_id")), "film_id", "left_semi")
+    rows = catalog.join(page_ids.select("film_id"), "film_id", "left_semi")
     widened = with_genres(catalog_snapshot(rows), genres)
     ranked = top_ranked(widened, _ordering(key, descending), None)
     return ranked.select("rank", *LIST_COLUMNS, "genres")

@@ -118,15 +118,15 @@ def enrich_reviews(reviews: DataFrame, accounts: DataFrame, catalog: DataFrame)
 
 def _iso_local(ts: Column) -> Column:
     """ISO-8601 local text: seconds only when non-zero or fractional; 3 or 6 fraction digits."""
-    minute = F.date_format(ts, "yyyy-MM-dd'T'HH:mm")
-    sec = F.date_format(ts, "ss")
-    frac = F.date_format(ts, "SSSSSS")
+    text = F.translate(ts.cast("string"), " ", "T")  # as stored: formatting functions would pass through the session's zone
+    minute, seconds = F.substring(text, 1, 16), F.substring(text, 17, 3)
+    fraction = F.substring(text, 21, 6)
+    digits = F.when(F.length(fraction) <= 3, 3).otherwise(6)
     return (
         F.when(ts.isNull(), F.lit(""))
-        .when((sec == "00") & (frac == "000000"), minute)
-        .when(frac == "000000", F.concat(minute, F.lit(":"), sec))
-        .when(frac.endswith("000"), F.concat(minute, F.lit(":"), sec, F.lit("."), F.substring(frac, 1, 3)))
-        .otherwise(F.concat(minute, F.lit(":"), sec, F.lit("."), frac))
+        .when((fraction == "") & (seconds == ":00"), minute)
+        .when(fraction == "", F.concat(minute, seconds))
+        .otherwise(F.concat(minute, seconds, F.lit("."), F.rpad(fraction, digits, F.lit("0"))))
     )
 
 

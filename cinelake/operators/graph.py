@@ -44,10 +44,19 @@ def normalize_id(col: Column) -> Column:
     that is not an optional '-', digits and optional '.digits' ('1e3' stays).
     """
     s = trim_unicode_space(col)
-    decimal = s.rlike(r"^-?[0-9]+(\.[0-9]+)?$")
-    # The cast runs only on text that already looks like a decimal number.
-    rounded = F.when(decimal, F.floor(s.try_cast("double") + F.lit(0.5)).cast("string"))
-    return F.coalesce(rounded, s)
+    parts = r"^-?0*([0-9]+)(?:\.([0-9]+))?$"
+    whole, fraction = F.regexp_extract(s, parts, 1), F.regexp_extract(s, parts, 2)
+    negative = s.startswith("-")
+    # Ids are rounded as text, as long ones don't fit a double or a bigint.
+    away = F.when(negative, fraction.rlike("^(5[0-9]*[1-9]|[6-9])")).otherwise(fraction.rlike("^[5-9]"))
+    size = F.when(away, (whole.try_cast("decimal(37,0)") + 1).cast("string")).otherwise(whole)
+    rounded = F.when(negative & (size != "0"), F.concat(F.lit("-"), size)).otherwise(size)
+    return F.coalesce(
+        F.when(s.rlike("^[1-9][0-9]*$"), s)
+        .when(s.rlike(r"^[1-9][0-9]*\.0+$"), F.substring_index(s, ".", 1))
+        .when(s.rlike(r"^-?[0-9]+(\.[0-9]+)?$"), rounded),
+        s,
+    )
 
 
 # ------------------------------------------------------------------ build

@@ -17,19 +17,19 @@ _ACCURACY = 20_000
 
 
 def _brackets(values: DataFrame, col: str, ranks: list[int], n: int, margin: float):
-    """Sketch brackets [lo, hi] around each rank, from one approximate-quantile pass.
+    """Sketch bracket and likeliest value (lo, value, hi) of each rank, from one approximate-quantile pass.
 
     A bound at the very ends (p = 0 or 1) is open, so the bracket covers the tail.
     """
     ps = []
     for rank in ranks:
         p = (rank + 0.5) / n
-        ps += [max(0.0, p - margin), min(1.0, p + margin)]
+        ps += [max(0.0, p - margin), p, min(1.0, p + margin)]
     bounds = values.agg(F.percentile_approx(col, ps, _ACCURACY).alias("b")).first()["b"]
     out = []
     for i in range(len(ranks)):
-        lo_p, hi_p = ps[2 * i], ps[2 * i + 1]
-        out.append((None if lo_p == 0.0 else bounds[2 * i], None if hi_p == 1.0 else bounds[2 * i + 1]))
+        (lo_p, _, hi_p), (lo, guess, hi) = ps[3 * i:3 * i + 3], bounds[3 * i:3 * i + 3]
+        out.append((None if lo_p == 0.0 else lo, guess, None if hi_p == 1.0 else hi))
     return out
 
 
@@ -61,15 +61,20 @@ def order_statistics(df: DataFrame, col: str, ranks: list[int], n: int | None =
         brackets = _brackets(values, col, pending, n, margin)
         counts = values.agg(*[
             agg
-            for i, (lo, hi) in enumerate(brackets)
+            for i, (lo, guess, hi) in enumerate(brackets)
             for agg in (
                 F.count_if(x < F.lit(lo) if lo is not None else F.lit(False)).alias(f"below_{i}"),
                 F.count_if(_inside(x, lo, hi)).alias(f"inside_{i}"),
+                F.count_if(x < guess).alias(f"less_{i}"),
+                F.count_if(x <= guess).alias(f"upto_{i}"),
             )
         ]).first()
         missed = []
         for i, rank in enumerate(pending):
-            lo, hi = brackets[i]
+            lo, guess, hi = brackets[i]
+            if counts[f"less_{i}"] <= rank < counts[f"upto_{i}"]:  # always so for a value that many rows share
+                result[rank] = float(guess)
+                continue
             below, within = counts[f"below_{i}"], counts[f"inside_{i}"]
             if below <= rank < below + within:
                 row = values.filter(_inside(x, lo, hi)).orderBy(x.asc()).offset(rank - below).limit(1).first()

@@ -59,7 +59,7 @@ def page_within(
     return ranked.filter((F.col(rank_col) >= lo) & (F.col(rank_col) <= hi))
 
 
-def sequence_numbers(df: DataFrame, order_col: str, rank_col: str, partitions: int = 16) -> DataFrame:
+def sequence_numbers(df: DataFrame, order_col: str, rank_col: str) -> DataFrame:
     """Number rows 1, 2, ... by a unique order column without a single-partition window.
 
     Rows are range-partitioned on the order column and written once, so the
@@ -68,7 +68,7 @@ def sequence_numbers(df: DataFrame, order_col: str, rank_col: str, partitions: i
     each partition its offset.
     """
     ranged = materialize(
-        df.repartitionByRange(partitions, order_col).withColumn("_part", F.spark_partition_id())
+        df.repartitionByRange(order_col).withColumn("_part", F.spark_partition_id())
     )
     local = F.row_number().over(Window.partitionBy("_part").orderBy(order_col))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

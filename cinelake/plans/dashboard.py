@@ -29,10 +29,12 @@ def rating_distribution_query(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def language_query(
-    spark: SparkSession, source_dir: str, lang: str | None = "en", table: str = "film_meta"
+    spark: SparkSession, source_dir: str, lang: str | None = "en", table: str | None = None
 ) -> DataFrame:
-    """Language slice of the warehouse film table, read by name through the catalog."""
-    register_parquet_table(spark, table, table_path(source_dir, "film_meta"))
+    """Language slice of a warehouse film table by name, by default of the folder's film_meta."""
+    if table is None:
+        table = "cinelake_film_meta"
+        register_parquet_table(spark, table, table_path(source_dir, "film_meta"))
     return ops.language_summary(read_warehouse_table(spark, table, FILM_META), lang)
 
 

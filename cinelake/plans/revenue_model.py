@@ -31,7 +31,8 @@ def features_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, source_dir: str, lam: float) -> tuple[DataFrame, rm.RidgeModel]:
-    features = materialize(features_query(spark, source_dir))
+    """Features and model. The fit comes first: with too few rows it fails before anything is written."""
+    features = features_query(spark, source_dir)
     return features, rm.fit_ridge(features, lam)
 
 
@@ -73,7 +74,7 @@ def residual_analysis_job(
     Below 30 feature rows the fit raises before anything is written.
     """
     features, model = _fitted(spark, source_dir, lam)
-    scored = materialize(rm.score_residuals(features, model))
+    scored = materialize(rm.score_residuals(features, model), root)
     written = publish_tables(
         spark,
         "residual_analysis",

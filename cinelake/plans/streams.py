@@ -8,14 +8,18 @@ from cinelake.sources.lake import new_location
 from cinelake.streaming import ratings, reviews
 
 
+def _files(source_dir: str, table: str) -> str:
+    """The table's files, whether it is a folder of part files or one or several single files."""
+    return f"{source_dir.rstrip('/')}/{table}*.parquet"
+
+
 def rating_totals_stream_job(
     spark: SparkSession, source_dir: str, min_count: int = 5, root: str | None = None
 ) -> DataFrame:
     """Stream the folder's rating files into a per-film totals table and return it."""
     location = new_location(spark, "rating_totals_stream", root)
     query = ratings.start_rating_totals(
-        spark, source_dir, f"{location}/totals", f"{location}/checkpoint", min_count,
-        file_pattern="audience_ratings*.parquet",
+        spark, _files(source_dir, "audience_ratings"), f"{location}/totals", f"{location}/checkpoint", min_count,
     )
     query.awaitTermination()
     return ratings.current_rating_totals(spark, f"{location}/totals")
@@ -25,8 +29,7 @@ def review_stats_stream_job(spark: SparkSession, source_dir: str, root: str | No
     """Stream the folder's review files into a per-film review statistics table and return it."""
     location = new_location(spark, "review_stats_stream", root)
     query = reviews.start_review_stats(
-        spark, source_dir, f"{location}/stats", f"{location}/checkpoint",
-        file_pattern="film_reviews*.parquet",
+        spark, _files(source_dir, "film_reviews"), f"{location}/stats", f"{location}/checkpoint",
     )
     query.awaitTermination()
     return reviews.current_review_stats(spark, f"{location}/stats")

@@ -25,17 +25,16 @@ def recommended_settings(
     input_bytes: int,
     target_partition_bytes: int = 256 * MIB,
     min_partitions: int = 200,
-    max_partitions: int = 100_000,
 ) -> dict[str, str]:
     """Session settings for jobs reading about `input_bytes` of Parquet.
 
-    The shuffle starts with input / target partitions (within the bounds);
+    The shuffle starts with input / target partitions (at least `min_partitions`);
     the same target is the advisory size adaptive execution coalesces to and
     the threshold above which it splits a skewed partition.
     """
     if input_bytes < 0 or target_partition_bytes <= 0:
         raise ValueError("sizes must be positive")
-    partitions = min(max_partitions, max(min_partitions, -(-input_bytes // target_partition_bytes)))
+    partitions = max(min_partitions, -(-input_bytes // target_partition_bytes))
     return {
         **RECOMMENDED,
         "spark.sql.shuffle.partitions": str(partitions),
