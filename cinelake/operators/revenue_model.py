@@ -102,22 +102,74 @@ def fit_ridge(features: DataFrame, lam: float = 2.0) -> RidgeModel:
 
     Raises TooFewRowsError below 30 rows.
     """
-    p = len(FEATURES)
-    pairs = [(i, j) for i in range(p) for j in range(i, p)]
-    sums = [F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"xx_{i}_{j}") for i, j in pairs]
+    row = features.agg(*_normal_sums()).first().asDict()
+    if row["n"] < MIN_ROWS:
+        raise TooFewRowsError(f"the ridge fit needs at least {MIN_ROWS} rows, got {row['n']}")
+    return _solve(row, lam)
+
+
+def _pairs() -> list[tuple[int, int]]:
+    return [(i, j) for i in range(len(FEATURES)) for j in range(i, len(FEATURES))]
+
+
+def _normal_sums() -> list[Column]:
+    """Row count and the sums behind XᵀX, Xᵀy, the feature means and the mean of y."""
+    sums = [F.sum(F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"xx_{i}_{j}") for i, j in _pairs()]
     sums += [F.sum(F.col(f) * F.col("y")).alias(f"xy_{i}") for i, f in enumerate(FEATURES)]
-    sums += [F.avg(f).alias(f"mean_{i}") for i, f in enumerate(FEATURES)]
-    row = features.agg(F.count(F.lit(1)).alias("n"), *sums).first()
-    n = row["n"]
-    if n < MIN_ROWS:
-        raise TooFewRowsError(f"the ridge fit needs at least {MIN_ROWS} rows, got {n}")
+    sums += [F.sum(f).alias(f"x_{i}") for i, f in enumerate(FEATURES)]
+    return [F.count(F.lit(1)).alias("n"), F.sum("y").alias("y"), *sums]
+
+
+def _solve(row: dict[str, float], lam: float) -> RidgeModel:
+    p = len(FEATURES)
     xtx = np.zeros((p, p))
-    for i, j in pairs:
+    for i, j in _pairs():
         xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"]
     xty = np.array([row[f"xy_{i}"] for i in range(p)])
     beta = np.linalg.solve(xtx + lam * np.eye(p), xty)
-    means = tuple(float(row[f"mean_{i}"]) for i in range(p))
-    return RidgeModel(tuple(float(b) for b in beta), means, n)
+    means = tuple(float(row[f"x_{i}"] / row["n"]) for i in range(p))
+    return RidgeModel(tuple(float(b) for b in beta), means, row["n"])
+
+
+def fit_by_year(features: DataFrame, lam: float = 2.0) -> DataFrame:
+    """One ridge fit per release year, over the films of all earlier years.
+
+    Years with fewer than 30 earlier rows are left out. The sums of a fit add
+    up over years, so the films are aggregated once per year and each year
+    only adds the year before it; the driver holds one row per year.
+    """
+    per_year = features.filter(F.col("year").isNotNull()).groupBy("year").agg(*_normal_sums()).orderBy("year")
+    earlier: dict[str, float] = {}
+    fits = []
+    for row in per_year.collect():
+        sums = row.asDict()
+        year = sums.pop("year")
+        if earlier.get("n", 0) >= MIN_ROWS:
+            fits.append((int(year), earlier["n"], earlier["y"] / earlier["n"],
+                         list(_solve(earlier, lam).coefficients)))
+        earlier = {name: earlier.get(name, 0) + value for name, value in sums.items()}
+    return features.sparkSession.createDataFrame(
+        fits, "year int, train_rows bigint, train_mean double, coefficients array<double>"
+    )
+
+
+def backtest_errors(features: DataFrame, fits: DataFrame) -> DataFrame:
+    """Per year, how far the fit over earlier films misses that year's films.
+
+    `baseline_rmse` is the error of always predicting the mean of the earlier films.
+    """
+    prediction = sum((F.col(f) * F.col("coefficients")[i] for i, f in enumerate(FEATURES)), F.lit(0.0))
+    scored = features.join(F.broadcast(fits), "year").select(
+        "year", "train_rows", (F.col("y") - prediction).alias("error"),
+        (F.col("y") - F.col("train_mean")).alias("baseline_error"),
+    )
+    return scored.groupBy("year").agg(
+        F.first("train_rows").alias("train_rows"),
+        F.count(F.lit(1)).alias("test_rows"),
+        F.sqrt(F.avg(F.col("error") * F.col("error"))).alias("rmse"),
+        F.avg("error").alias("bias"),
+        F.sqrt(F.avg(F.col("baseline_error") * F.col("baseline_error"))).alias("baseline_rmse"),
+    )
 
 
 def coefficient_table(features: DataFrame, model: RidgeModel) -> DataFrame:

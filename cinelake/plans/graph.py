@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from cinelake.operators import catalog
 from cinelake.operators import graph as g
+from cinelake.operators import graph_assembly
+from cinelake.operators.collaboration import collaboration_steps
 from cinelake.plans.exports import export_table
 from cinelake.plans.outputs import publish_tables
 from cinelake.sources.kg_csv import read_kg_csv
-from cinelake.sources.lake import current_location, materialize
+from cinelake.sources.lake import current_location, intermediates, materialize
 from cinelake.sources.tables import read_tables
 
 
@@ -57,10 +59,19 @@ def resolve_edges_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return resolve(spark, source_dir)[1]
 
 
-def build_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Resolve the raw exports once and write the node and edge tables as one run."""
-    nodes, edges = resolve(spark, source_dir)
-    written = publish_tables(spark, "kg_build", {"nodes": nodes, "edges": edges}, root)
+def _store(
+    spark: SparkSession, job: str, raw_nodes: DataFrame, raw_edges: DataFrame, root: str | None
+) -> dict[str, DataFrame]:
+    """Resolve a raw graph once and write its node and edge tables as one run."""
+    nodes, edges = g.kg_normalize_nodes(raw_nodes), g.kg_normalize_edges(raw_edges)
+    with intermediates(spark, root) as keep:
+        resolved = keep(g.kg_resolve_nodes(nodes, g.kg_role_counts(edges)))
+        return publish_tables(
+            spark, job, {"nodes": resolved, "edges": g.kg_resolve_edges(edges, resolved)}, root
+        )
+
+
+def _row_counts(written: dict[str, DataFrame]) -> DataFrame:
     counts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("graph_table"), "row_count")
         for name, df in written.items()
@@ -68,6 +79,44 @@ def build_job(spark: SparkSession, source_dir: str, root: str | None = None) ->
     return counts[0].unionByName(counts[1])
 
 
+def build_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Resolve the raw exports once and write the node and edge tables as one run."""
+    return _row_counts(_store(spark, "kg_build", *read_tables(spark, source_dir, "kg_nodes", "kg_edges"), root))
+
+
+def collaboration_steps_job(
+    spark: SparkSession, source_dir: str, center: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Steps in shared films from one person, by default the most connected actor, to all others.
+
+    The graph is resolved and stored once, as `build_job` does, and every pass of the search reads the stored copy.
+    """
+    edges = _store(spark, "kg_build", *read_tables(spark, source_dir, "kg_nodes", "kg_edges"), root)["edges"]
+    if center is None:
+        top = g.kg_top_people(g.kg_person_stats(edges), "actor", 1).first()
+        center = top["node_id"] if top else ""
+    with intermediates(spark, root) as keep:
+        steps = collaboration_steps(edges, center, keep)
+        return publish_tables(spark, "kg_collaboration_steps", {"steps": steps}, root)["steps"]
+
+
+def assemble_nodes_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw graph's nodes, from the catalogue and community tables."""
+    return graph_assembly.assemble_nodes(*read_tables(
+        spark, source_dir, "film_catalog", "film_genres", "film_cast", "film_directors", "film_companies", "accounts"
+    ))
+
+
+def assemble_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Write the raw graph's nodes and edges as one run, from the source tables; returns the edges."""
+    edges = graph_assembly.assemble_edges(*read_tables(
+        spark, source_dir, "film_catalog", "film_genres", "film_cast", "film_directors", "film_companies",
+        "film_reviews", "accounts",
+    ))
+    tables = {"nodes": assemble_nodes_query(spark, source_dir), "edges": edges}
+    return publish_tables(spark, "kg_assemble", tables, root)["edges"]
+
+
 def person_stats_query(spark: SparkSession, source_dir: str) -> DataFrame:
     return g.kg_person_stats(resolve(spark, source_dir)[1])
 
@@ -154,15 +203,6 @@ def build_from_csv_job(
     nodes_path = nodes_path or export_table(spark, source_dir, "kg_nodes", root)
     edges_path = edges_path or export_table(spark, source_dir, "kg_edges", root)
     node_records, edge_records = read_kg_csv(spark, nodes_path, edges_path)
-    nodes = g.kg_normalize_nodes(materialize(g.kg_nodes_from_records(node_records)))
-    edges = g.kg_normalize_edges(g.kg_edges_from_records(edge_records))
-    resolved = materialize(g.kg_resolve_nodes(nodes, g.kg_role_counts(edges)))
-    written = publish_tables(
-        spark, "kg_build_from_csv",
-        {"nodes": resolved, "edges": g.kg_resolve_edges(edges, resolved)}, root,
-    )
-    counts = [
-        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("graph_table"), "row_count")
-        for name, df in written.items()
-    ]
-    return counts[0].unionByName(counts[1])
+    return _row_counts(_store(
+        spark, "kg_build_from_csv", g.kg_nodes_from_records(node_records), g.kg_edges_from_records(edge_records), root
+    ))

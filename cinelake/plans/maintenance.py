@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.operators import changes as ch
+from cinelake.operators import erasure
 from cinelake.plans.outputs import publish_tables
-from cinelake.sources.tables import read_table
+from cinelake.sources.tables import read_table, read_tables
 
 _TABLES = {"film": "film_catalog", "review": "film_reviews", "account": "accounts"}
 _SPECS = {"film": ch.FILM, "review": ch.REVIEW, "account": ch.ACCOUNT}
@@ -114,3 +117,28 @@ def apply_change_log_job(spark: SparkSession, source_dir: str, root: str | None
         "entity string, inserted bigint, updated bigint, deleted bigint, rejected bigint,"
         " rows_after bigint",
     )
+
+
+def erase_accounts_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Remove the batch's deleted members from accounts, reviews and both graph tables.
+
+    One run holds the four new snapshots and `losses`, the rows that each
+    table lost per erased id. Returns rows removed and left per table.
+    """
+    ends = {"accounts": None, "film_reviews": None, "kg_nodes": ["node_id"], "kg_edges": ["source", "target"]}
+    tables = dict(zip(ends, read_tables(spark, source_dir, *ends)))
+    members = erasure.deleted_members(read_table(spark, source_dir, "change_log"))
+    outputs = {
+        name: erasure.erase_by_id(table, members) if ends[name] is None
+        else erasure.erase_by_graph_id(table, members, ends[name])
+        for name, table in tables.items()
+    }
+    losses = [erasure.losses_by_id(name, table, members, ends[name]) for name, table in tables.items()]
+    written = publish_tables(
+        spark, "erase_accounts", {**outputs, "losses": reduce(DataFrame.unionByName, losses)}, root
+    )
+    counts = []
+    for name, table in tables.items():
+        after = written[name].count()
+        counts.append((name, table.count() - after, after))
+    return spark.createDataFrame(counts, "table_name string, rows_removed bigint, rows_after bigint")

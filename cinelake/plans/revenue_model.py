@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cinelake.operators import meta
 from cinelake.operators import revenue_model as rm
 from cinelake.plans.outputs import publish_tables
-from cinelake.sources.lake import materialize
+from cinelake.sources.lake import intermediates, materialize
 from cinelake.sources.tables import read_table, read_tables
 
 
@@ -74,17 +74,29 @@ def residual_analysis_job(
     Below 30 feature rows the fit raises before anything is written.
     """
     features, model = _fitted(spark, source_dir, lam)
-    scored = materialize(rm.score_residuals(features, model), root)
-    written = publish_tables(
-        spark,
-        "residual_analysis",
-        {
-            "coefficients": rm.coefficient_table(features, model),
-            "scores": scored,
-            "histogram": rm.residual_histogram(scored),
-            "rankings": rm.residual_rankings(scored, limit),
-            "summary": rm.model_summary(scored),
-        },
-        root,
-    )
+    with intermediates(spark, root) as keep:
+        scored = keep(rm.score_residuals(features, model))
+        written = publish_tables(
+            spark,
+            "residual_analysis",
+            {
+                "coefficients": rm.coefficient_table(features, model),
+                "scores": scored,
+                "histogram": rm.residual_histogram(scored),
+                "rankings": rm.residual_rankings(scored, limit),
+                "summary": rm.model_summary(scored),
+            },
+            root,
+        )
     return written["summary"]
+
+
+def backtest_job(spark: SparkSession, source_dir: str, lam: float = 2.0, root: str | None = None) -> DataFrame:
+    """Test the model on each year's films with a fit over earlier ones; write fits and errors."""
+    with intermediates(spark, root) as keep:
+        features = keep(features_query(spark, source_dir).select("year", "y", *rm.FEATURES))
+        fits = rm.fit_by_year(features, lam)
+        written = publish_tables(
+            spark, "revenue_backtest", {"coefficients": fits, "errors": rm.backtest_errors(features, fits)}, root
+        )
+    return written["errors"]

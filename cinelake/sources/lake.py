@@ -13,6 +13,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
@@ -91,3 +93,24 @@ def materialize(df: DataFrame, root: str | None = None) -> DataFrame:
     location = f"{lake_root(spark, root)}/cinelake/_materialized/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(location)
     return spark.read.parquet(location)
+
+
+@contextmanager
+def intermediates(spark: SparkSession, root: str | None = None) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a `materialize` whose copies live until the block ends, whether it succeeds or fails.
+
+    For jobs that write their results inside the block. Only the folder made
+    here is removed.
+    """
+    folder = f"{lake_root(spark, root)}/cinelake/_materialized/{uuid.uuid4().hex}"
+
+    def keep(df: DataFrame) -> DataFrame:
+        location = f"{folder}/{uuid.uuid4().hex}"
+        write_parquet(df, location)
+        return spark.read.parquet(location)
+
+    try:
+        yield keep
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
