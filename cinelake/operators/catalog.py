@@ -32,6 +32,12 @@ def catalog_snapshot(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy("film_id").agg(*[F.max(c).alias(c) for c in others])
 
 
+def widen(catalog: DataFrame, ranked: DataFrame) -> DataFrame:
+    """Snapshot rows of a short ranked list of films (film_id, rank); other films are dropped before aggregating."""
+    rows = catalog.join(ranked, catalog["film_id"].eqNullSafe(ranked["film_id"])).drop(ranked["film_id"])
+    return catalog_snapshot(rows)
+
+
 def joined_names(bridge: DataFrame, name_col: str, alias: str) -> DataFrame:
     """Per film, its distinct non-null names in code-point order joined by ', '."""
     names = F.array_sort(F.collect_set(name_col))
@@ -187,9 +193,10 @@ def list_genres(genres: DataFrame, clean: bool = False) -> DataFrame:
 
 
 def _top_films(catalog: DataFrame, genres: DataFrame, key: str, limit: int) -> DataFrame:
-    snap = catalog_snapshot(catalog)
-    top = top_ranked(snap, [F.col(key).desc_nulls_last(), F.col("film_id").asc()], limit)
-    return with_genres(top, genres).select("rank", *LIST_COLUMNS, "genres")
+    order = [F.col(key).desc_nulls_last(), F.col("film_id").asc()]
+    top = top_ranked(catalog_snapshot(catalog.select("film_id", key)), order, limit)
+    widened = widen(catalog, top.select("film_id", "rank"))
+    return with_genres(widened, genres).select("rank", *LIST_COLUMNS, "genres").orderBy("rank")
 
 
 def top_grossing_films(catalog: DataFrame, genres: DataFrame, limit: int = 10) -> DataFrame:

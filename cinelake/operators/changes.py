@@ -21,8 +21,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from cinelake.operators.ranking import sequence_numbers
+from cinelake.sources.lake import materialize
 
 Values = Callable[[], dict[str, Column]]
 
@@ -184,38 +186,77 @@ def delete_rows(spec: Entity, table: DataFrame, changes: DataFrame) -> tuple[Dat
 
 # ------------------------------------------------------------- accounts
 
+_NEVER = 2**63 - 1  # later than any change
+
+
 def _registration_outcome(accounts: DataFrame, inserts: DataFrame, deletes: DataFrame) -> DataFrame:
     """Each account insert with accepted flag and reason, by one-by-one semantics.
 
-    A name (ignoring case) is free once every account holding it has been
-    deleted; the first insert of a name after it is free is accepted, and any
-    later insert of that name finds it taken by that accepted insert.
+    A name (ignoring case) is free while no account holds it. Stored holders
+    come from the accounts that have a name of the batch. Holders that the
+    batch itself registers matter too: an insert is refused while an earlier
+    accepted one still exists.
     """
-    lowered = F.lower(_field("account", "username"))
-    holders = accounts.select("account_id", F.lower("username").alias("name"))
-    gone = deletes.groupBy(F.col("target_id").alias("account_id")).agg(F.min("change_seq").alias("gone"))
-    free_from = holders.join(gone, "account_id", "left").groupBy("name").agg(
-        F.when(F.count_if(F.col("gone").isNull()) > 0, F.lit(None))
-        .otherwise(F.max("gone")).alias("free_from"),
-        F.lit(True).alias("held"),
+    named = inserts.withColumn("name", F.lower(_field("account", "username")))
+    holders = accounts.select("account_id", F.lower("username").alias("name")).join(
+        named.select("name"), "name", "left_semi"
     )
-    named = inserts.withColumn("name", lowered).join(free_from, "name", "left")
-    free = F.col("held").isNull() | (F.col("free_from").isNotNull() & (F.col("change_seq") > F.col("free_from")))
-    candidate = F.col("name").isNotNull() & free
-    # Running count of the name's inserts made while the name was free.
-    free_rank = F.sum(F.when(candidate, 1).otherwise(0)).over(
-        Window.partitionBy("name").orderBy("change_seq").rowsBetween(Window.unboundedPreceding, 0)
+    gone = deletes.groupBy(F.col("target_id").alias("account_id")).agg(F.min("change_seq").alias("gone"))
+    held_until = holders.join(gone, "account_id", "left").groupBy("name").agg(
+        F.max(F.coalesce("gone", F.lit(_NEVER))).alias("held_until")
     )
-    ranked = named.withColumn("_free_rank", free_rank)
-    accepted = candidate & (F.col("_free_rank") == 1)
+    named = named.join(held_until, "name", "left")
+    free = F.coalesce(F.col("change_seq") > F.col("held_until"), F.lit(True))
+    named = named.withColumn("free", F.col("name").isNotNull() & free)
+    # Inserts without a name are refused anyway, so each stands alone instead of all in one group.
+    same_name = Window.partitionBy("name", F.when(F.col("name").isNull(), F.col("change_seq")))
+    earlier = same_name.orderBy("change_seq").rowsBetween(Window.unboundedPreceding, -1)
+    first_free = F.coalesce(F.count_if("free").over(earlier), F.lit(0)) == 0
+    outcome = named.withColumn("accepted", F.col("free") & first_free)
+    outcome = _with_reused_names(accounts, outcome, deletes, earlier)
     reason = (
         F.when(F.col("name").isNull(), "username missing")
-        .when(accepted, F.lit(None))
-        .when(F.col("held").isNotNull() & ~free, "username taken")
+        .when(F.col("accepted"), F.lit(None))
+        .when(~F.col("free"), "username taken")
         .otherwise("username repeated in batch")
     )
-    return ranked.withColumn("accepted", accepted).withColumn("reason", reason).drop(
-        "name", "free_from", "held", "_free_rank"
+    return outcome.withColumn("reason", reason).drop("name", "held_until", "free")
+
+
+def _with_reused_names(accounts: DataFrame, outcome: DataFrame, deletes: DataFrame, earlier: WindowSpec) -> DataFrame:
+    """Accept inserts of a name whose holder, registered by this batch, was deleted again before.
+
+    Which id a delete meets depends on which inserts were accepted, so ids and
+    acceptance are recomputed until nothing changes. A change depends only on
+    earlier ones, hence every pass settles at least one more change, and the
+    end is the one-by-one result. Batches that delete no id of their own need no pass.
+    """
+    last_id = max_id(accounts, "account_id")
+    own = deletes.filter(F.col("target_id") > last_id).select("target_id", F.col("change_seq").alias("deleted_at"))
+    if own.isEmpty():
+        return outcome
+    outcome = materialize(outcome)
+    while True:
+        ids = sequence_numbers(outcome.filter("accepted").select("change_seq"), "change_seq", "_k")
+        ends = (
+            ids.join(own, F.col("_k") + last_id == F.col("target_id"))
+            .filter(F.col("deleted_at") > F.col("change_seq"))
+            .groupBy("change_seq").agg(F.min("deleted_at").alias("_until"))
+        )
+        held = F.when(F.col("accepted"), F.coalesce("_until", F.lit(_NEVER)))
+        taken = F.coalesce(F.max(held).over(earlier) > F.col("change_seq"), F.lit(False))
+        revised = materialize(
+            outcome.join(ends, "change_seq", "left").withColumn("_revised", F.col("free") & ~taken)
+        )
+        settled = revised.filter(F.col("_revised") != F.col("accepted")).isEmpty()
+        outcome = revised.withColumn("accepted", F.col("_revised")).drop("_revised", "_until")
+        if settled:
+            return outcome
+
+
+def _refusals(outcome: DataFrame) -> DataFrame:
+    return outcome.filter(~F.col("accepted")).select(
+        "change_seq", _field("account", "username").alias("username"), "reason"
     )
 
 
@@ -229,10 +270,7 @@ def register_accounts(accounts: DataFrame, changes: DataFrame) -> tuple[DataFram
     outcome = _registration_outcome(accounts, inserts, inserts.limit(0))
     accepted = outcome.filter("accepted").drop("accepted", "reason")
     new = _numbered_inserts(ACCOUNT, accounts, accepted).drop("change_seq")
-    rejected = outcome.filter(~F.col("accepted")).select(
-        "change_seq", _field("account", "username").alias("username"), "reason"
-    )
-    return accounts.select(*ACCOUNT.columns).unionByName(new), rejected
+    return accounts.select(*ACCOUNT.columns).unionByName(new), _refusals(outcome)
 
 
 # ------------------------------------------------------ whole change log
@@ -262,7 +300,7 @@ def apply_changes(spec: Entity, table: DataFrame, changes: DataFrame) -> Applied
     rejected = inserts.limit(0).select("change_seq")
     if spec.name == "account":
         outcome = _registration_outcome(table, inserts, deletes)
-        rejected = outcome.filter(~F.col("accepted")).select("change_seq")
+        rejected = _refusals(outcome)
         inserts = outcome.filter("accepted").drop("accepted", "reason")
     new_rows = _numbered_inserts(spec, table, inserts)
 

@@ -96,24 +96,23 @@ def distinct_reviews(reviews: DataFrame) -> DataFrame:
     return reviews.dropDuplicates(["review_id"])
 
 
-def enrich_reviews(reviews: DataFrame, accounts: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each review with its author's nickname and avatar and its film's title and poster.
-
-    Orphans stay with nulls; the film side is the one-row-per-id snapshot, so a
-    repeated catalogue id never multiplies reviews.
-    """
+def _with_author_and_film(reviews: DataFrame, accounts: DataFrame, catalog: DataFrame) -> DataFrame:
     authors = accounts.select(
         "account_id", F.col("nickname").alias("user_name"), F.col("avatar").alias("user_avatar")
     )
     films = catalog_snapshot(catalog.select("film_id", "title", "poster_path")).select(
         "film_id", F.col("title").alias("movie_title"), F.col("poster_path").alias("movie_poster")
     )
-    return (
-        distinct_reviews(reviews)
-        .join(authors, "account_id", "left")
-        .join(films, "film_id", "left")
-        .select(*ENRICHED_COLUMNS)
-    )
+    return reviews.join(authors, "account_id", "left").join(films, "film_id", "left")
+
+
+def enrich_reviews(reviews: DataFrame, accounts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each review with its author's nickname and avatar and its film's title and poster.
+
+    Orphans stay with nulls; the film side is the one-row-per-id snapshot, so a
+    repeated catalogue id never multiplies reviews.
+    """
+    return _with_author_and_film(distinct_reviews(reviews), accounts, catalog).select(*ENRICHED_COLUMNS)
 
 
 def _iso_local(ts: Column) -> Column:
@@ -182,34 +181,55 @@ _PAGE_COLUMNS = ["rank", "review_id", "account_id", "film_id", "rating", "conten
                  "created_at", "user_name", "user_avatar", "movie_title", "movie_poster"]
 
 
+def _listed(chosen: DataFrame, reviews: DataFrame, accounts: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The chosen reviews (review_id, rank) with their text, author and film.
+
+    Reviews are chosen on their ids and sort keys alone, so only listed ones
+    carry their text through a join or meet accounts and films.
+    """
+    same = reviews["review_id"].eqNullSafe(chosen["review_id"])
+    rows = distinct_reviews(reviews.join(chosen.select("review_id", "rank"), same).drop(chosen["review_id"]))
+    return _with_author_and_film(rows, accounts, catalog)
+
+
+def _page_per(
+    key: str, reviews: DataFrame, accounts: DataFrame, catalog: DataFrame, page: int, page_size: int,
+    ids: DataFrame | None,
+) -> DataFrame:
+    keyed = distinct_reviews(reviews.select("review_id", key, "created_at"))
+    if ids is not None:
+        keyed = keyed.join(ids.select(key), key, "left_semi")
+    chosen = page_within(keyed, [key], _newest(), page, page_size)
+    return _listed(chosen, reviews, accounts, catalog).select(key, *[c for c in _PAGE_COLUMNS if c != key])
+
+
 def reviews_by_film(
-    enriched: DataFrame, page: int = 1, page_size: int = 10, film_ids: DataFrame | None = None
+    reviews: DataFrame, accounts: DataFrame, catalog: DataFrame, page: int = 1, page_size: int = 10,
+    film_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Per film, one page of its reviews, newest first."""
-    rows = enriched if film_ids is None else enriched.join(film_ids.select("film_id"), "film_id", "left_semi")
-    paged = page_within(rows, ["film_id"], _newest(), page, page_size)
-    return paged.select("film_id", *[c for c in _PAGE_COLUMNS if c != "film_id"])
+    return _page_per("film_id", reviews, accounts, catalog, page, page_size, film_ids)
 
 
 def reviews_by_account(
-    enriched: DataFrame, page: int = 1, page_size: int = 10, account_ids: DataFrame | None = None
+    reviews: DataFrame, accounts: DataFrame, catalog: DataFrame, page: int = 1, page_size: int = 10,
+    account_ids: DataFrame | None = None,
 ) -> DataFrame:
     """Per account, one page of its reviews, newest first."""
-    rows = enriched if account_ids is None else enriched.join(
-        account_ids.select("account_id"), "account_id", "left_semi")
-    paged = page_within(rows, ["account_id"], _newest(), page, page_size)
-    return paged.select("account_id", *[c for c in _PAGE_COLUMNS if c != "account_id"])
+    return _page_per("account_id", reviews, accounts, catalog, page, page_size, account_ids)
 
 
-def latest_reviews(enriched: DataFrame, limit: int = 10) -> DataFrame:
+def latest_reviews(reviews: DataFrame, accounts: DataFrame, catalog: DataFrame, limit: int = 10) -> DataFrame:
     """Newest reviews overall."""
-    return top_ranked(enriched, _newest(), limit).select(*_PAGE_COLUMNS)
+    chosen = top_ranked(distinct_reviews(reviews.select("review_id", "created_at")), _newest(), limit)
+    return _listed(chosen, reviews, accounts, catalog).select(*_PAGE_COLUMNS).orderBy("rank")
 
 
-def hot_reviews(enriched: DataFrame, limit: int = 5) -> DataFrame:
+def hot_reviews(reviews: DataFrame, accounts: DataFrame, catalog: DataFrame, limit: int = 5) -> DataFrame:
     """Highest-rated reviews, newest first among equal ratings."""
-    order = [F.col("rating").desc_nulls_last(), *_newest()]
-    return top_ranked(enriched, order, limit).select(*_PAGE_COLUMNS)
+    keyed = distinct_reviews(reviews.select("review_id", "created_at", "rating"))
+    chosen = top_ranked(keyed, [F.col("rating").desc_nulls_last(), *_newest()], limit)
+    return _listed(chosen, reviews, accounts, catalog).select(*_PAGE_COLUMNS).orderBy("rank")
 
 
 def review_sentiment_mix(reviews: DataFrame) -> DataFrame:

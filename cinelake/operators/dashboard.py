@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions import half_up, jround, trim_space
-from cinelake.operators.catalog import catalog_snapshot
+from cinelake.operators.catalog import catalog_snapshot, widen
 from cinelake.operators.ranking import rank_all, top_ranked
 
 
@@ -102,15 +102,14 @@ def roi_ranking(
     """
     if basis not in ("gross", "net_pct"):
         raise ValueError("basis is 'gross' or 'net_pct'")
-    snap = catalog_snapshot(catalog.select("film_id", "title", "budget", "revenue", "poster_path"))
+    snap = catalog_snapshot(catalog.select("film_id", "budget", "revenue"))
     eligible = snap.filter((F.col("revenue") > 0) & (F.col("budget") >= min_budget))
     rev, bud = F.col("revenue").cast("double"), F.col("budget").cast("double")
     roi = rev / bud if basis == "gross" else (rev - bud) / bud * 100
     scored = eligible.select(
-        "film_id", "title", "budget", "revenue",
-        (F.col("revenue") - F.col("budget")).alias("profit"),
-        roi.alias("roi_ratio"), "poster_path",
+        "film_id", "budget", "revenue", (F.col("revenue") - F.col("budget")).alias("profit"), roi.alias("roi_ratio"),
     )
     top = top_ranked(scored, [F.col("roi_ratio").desc(), F.col("film_id").asc()], limit)
-    return top.select("rank", "film_id", "title", "budget", "revenue", "profit", "roi_ratio",
-                      "poster_path")
+    shown = widen(catalog.select("film_id", "title", "poster_path"), top.select("film_id", "rank"))
+    return top.join(shown.drop("film_id"), "rank").select("rank", "film_id", "title", "budget", "revenue", "profit", "roi_ratio",
+                      "poster_path").orderBy("rank")

@@ -543,9 +543,10 @@ def _text_number(text: Column) -> Column:
 def kg_nodes_from_records(records: DataFrame) -> DataFrame:
     """Node CSV records (all text) in the shape of the node table.
 
-    The file order becomes `seq`, so 'first row' means first in the export,
-    as for a reader that walks the file. An unparsable size score counts as 0.
+    `seq` is the records' own, if they carry one, else their order in the table,
+    so 'first row' means first in the export. An unparsable size score counts as 0.
     """
+    seq = F.col("seq") if "seq" in records.columns else F.monotonically_increasing_id()
     size = _text_number(F.col("size_score"))
     return records.select(
         "node_id",
@@ -554,7 +555,7 @@ def kg_nodes_from_records(records: DataFrame) -> DataFrame:
         F.when(F.isnan(size), F.lit(0.0)).otherwise(size).alias("size_score"),
         "year",
         "vote_average",
-        F.monotonically_increasing_id().alias("seq"),
+        seq.alias("seq"),
     )
 
 

@@ -43,17 +43,16 @@ def accounts_by_cursor_query(
     return ops.accounts_by_cursor(accounts, last_id, page_size)
 
 
-def _enriched(spark: SparkSession, source_dir: str) -> DataFrame:
-    reviews, accounts, catalog = read_tables(spark, source_dir, "film_reviews", "accounts", "film_catalog")
-    return ops.enrich_reviews(reviews, accounts, catalog)
+def _inputs(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    return read_tables(spark, source_dir, "film_reviews", "accounts", "film_catalog")
 
 
 def enrich_reviews_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _enriched(spark, source_dir)
+    return ops.enrich_reviews(*_inputs(spark, source_dir))
 
 
 def review_cards_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ops.review_cards(_enriched(spark, source_dir))
+    return ops.review_cards(enrich_reviews_query(spark, source_dir))
 
 
 def review_stats_query(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -67,19 +66,19 @@ def review_counts_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reviews_by_film_query(spark: SparkSession, source_dir: str, page: int = 1, page_size: int = 10) -> DataFrame:
-    return ops.reviews_by_film(_enriched(spark, source_dir), page, page_size)
+    return ops.reviews_by_film(*_inputs(spark, source_dir), page, page_size)
 
 
 def reviews_by_account_query(spark: SparkSession, source_dir: str, page: int = 1, page_size: int = 10) -> DataFrame:
-    return ops.reviews_by_account(_enriched(spark, source_dir), page, page_size)
+    return ops.reviews_by_account(*_inputs(spark, source_dir), page, page_size)
 
 
 def latest_reviews_query(spark: SparkSession, source_dir: str, limit: int = 10) -> DataFrame:
-    return ops.latest_reviews(_enriched(spark, source_dir), limit)
+    return ops.latest_reviews(*_inputs(spark, source_dir), limit)
 
 
 def hot_reviews_query(spark: SparkSession, source_dir: str, limit: int = 5) -> DataFrame:
-    return ops.hot_reviews(_enriched(spark, source_dir), limit)
+    return ops.hot_reviews(*_inputs(spark, source_dir), limit)
 
 
 def sentiment_mix_query(spark: SparkSession, source_dir: str) -> DataFrame:

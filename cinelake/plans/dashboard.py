@@ -130,7 +130,7 @@ def bundle_query(spark: SparkSession, source_dir: str, genre_limit: int = 8) ->
         .join(cat.joined_names(directors.join(hero_id, "film_id", "left_semi"), "director_name",
                                "directors"), "film_id", "left")
     )
-    latest = com.latest_reviews(com.enrich_reviews(reviews, accounts, catalog), 5)
+    latest = com.latest_reviews(reviews, accounts, catalog, 5)
     cards = com.review_cards(latest.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
     tiles = serving.film_cards(tile_rows, genres, directors).join(F.broadcast(tile_ids), "film_id")
     trends = ops.production_trends(catalog)

@@ -12,7 +12,10 @@ reads each file as one task; parallelism comes from the number of part files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NODE_COLUMNS = ["node_id", "label", "type", "size_score", "year", "vote_average"]
@@ -42,8 +45,11 @@ _READ_OPTIONS = {
 
 
 def export_kg_nodes(nodes: DataFrame, path: str) -> None:
-    """Write the raw node table as CSV; a null size score is written as 0.0."""
-    nodes.select(
+    """Write the raw node table as CSV in `seq` order; a null size score is written as 0.0.
+
+    Part files are numbered in that order, as the first node of an id decides when the graph is built.
+    """
+    nodes.orderBy("seq").select(
         "node_id",
         "label",
         F.col("node_type").alias("type"),
@@ -64,30 +70,54 @@ def export_kg_edges(edges: DataFrame, path: str) -> None:
     ).write.options(**_WRITE_OPTIONS).mode("errorifexists").csv(path)
 
 
-def _read_text_columns(spark: SparkSession, path: str) -> DataFrame:
-    """CSV records by header name, all text. A leading byte-order mark is stripped and
-    empty lines are skipped by the reader."""
-    return spark.read.options(**_READ_OPTIONS).csv(path)
+def _read_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
+    """CSV records as text, one table per distinct header among the files.
 
+    Spark names all columns after one file's header, which would swap values
+    where another file orders its columns differently. So each file's header is
+    read first. A leading byte-order mark and empty lines are skipped by the reader.
+    """
+    files = sorted(spark.read.text(path).inputFiles())
+    with ThreadPoolExecutor(max_workers=16) as pool:
+        headers = list(pool.map(lambda file: tuple(spark.read.options(**_READ_OPTIONS).csv(file).columns), files))
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for header, file in zip(headers, files):
+        groups.setdefault(header, []).append(file)
+    return [spark.read.options(**_READ_OPTIONS).csv(group) for header, group in groups.items() if header]
 
-def _text_or_empty(df: DataFrame, name: str):
+
+def _text_or_empty(df: DataFrame, name: str) -> Column:
     return F.coalesce(F.col(f"`{name}`"), F.lit("")) if name in df.columns else F.lit("")
 
 
-def read_kg_nodes_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Node records as text; an empty or missing field is the empty string."""
-    raw = _read_text_columns(spark, path)
-    return raw.select(*[_text_or_empty(raw, c).alias(c) for c in NODE_COLUMNS])
+def read_kg_nodes_csv(spark: SparkSession, path: str, with_position: bool = False) -> DataFrame:
+    """Node records as text; an empty or missing field is the empty string.
+
+    With `with_position`, `seq` orders records by file name and place in the file.
+    """
+    place = F.struct(F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("record"))
+    extra = [place.alias("seq")] if with_position else []
+    parts = [
+        raw.select(*[_text_or_empty(raw, c).alias(c) for c in NODE_COLUMNS], *extra)
+        for raw in _read_by_header(spark, path)
+    ]
+    if parts:
+        return reduce(DataFrame.unionByName, parts)
+    seq = ", seq struct<file: string, record: bigint>" if with_position else ""
+    return spark.createDataFrame([], ", ".join(f"{c} string" for c in NODE_COLUMNS) + seq)
 
 
 def read_kg_edges_csv(spark: SparkSession, path: str) -> DataFrame:
     """Edge records as text; desc comes from a 'desc' column, else from 'edge_desc'."""
-    raw = _read_text_columns(spark, path)
-    desc_source = "desc" if "desc" in raw.columns else "edge_desc"
-    cols = [_text_or_empty(raw, c).alias(c) for c in EDGE_COLUMNS[:-1]]
-    return raw.select(*cols, _text_or_empty(raw, desc_source).alias("desc"))
+    parts = []
+    for raw in _read_by_header(spark, path):
+        desc = _text_or_empty(raw, "desc" if "desc" in raw.columns else "edge_desc")
+        parts.append(raw.select(*[_text_or_empty(raw, c).alias(c) for c in EDGE_COLUMNS[:-1]], desc.alias("desc")))
+    if parts:
+        return reduce(DataFrame.unionByName, parts)
+    return spark.createDataFrame([], ", ".join(f"{c} string" for c in EDGE_COLUMNS))
 
 
 def read_kg_csv(spark: SparkSession, nodes_path: str, edges_path: str) -> tuple[DataFrame, DataFrame]:
-    """Both graph exports read back as text: (nodes, edges)."""
-    return read_kg_nodes_csv(spark, nodes_path), read_kg_edges_csv(spark, edges_path)
+    """Both graph exports read back as text: (nodes with their position as `seq`, edges)."""
+    return read_kg_nodes_csv(spark, nodes_path, with_position=True), read_kg_edges_csv(spark, edges_path)

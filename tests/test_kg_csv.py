@@ -78,12 +78,26 @@ def test_csv_weights_and_sizes_follow_text_rules(spark):
     assert sizes == {"1": 0.0, "2": 0.5}
 
 
-def test_build_from_exports(spark, sf_small):
+def test_build_from_exports_equals_direct_build(spark, sf_small):
     from cinelake.plans import graph as graph_jobs
 
     counts = {r.graph_table: r.row_count for r in graph_jobs.build_from_csv_job(spark, sf_small).collect()}
     direct = {r.graph_table: r.row_count for r in graph_jobs.build_job(spark, sf_small).collect()}
     assert counts["nodes"] > 0 and counts["edges"] > 0
-    # Only node order may differ between the two inputs, which can move a
-    # few collisions; the totals stay close.
-    assert abs(counts["nodes"] - direct["nodes"]) <= 0.02 * direct["nodes"]
+    assert counts == direct
+
+
+def test_files_with_other_column_orders_and_sizes(spark):
+    from cinelake.operators import graph as g
+
+    folder = tempfile.mkdtemp(prefix="kgcsv-")
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
+        fh.write("label,node_id,type\nfirst,1,Movie\n")
+    with open(os.path.join(folder, "b.csv"), "w", encoding="utf-8") as fh:
+        fh.write("node_id,label,type\n1,later,Movie\n" + "".join(f"{i},x,Movie\n" for i in range(2, 500)))
+    records = kg_csv.read_kg_nodes_csv(spark, folder, with_position=True)
+    assert {(r.node_id, r.label) for r in records.collect()} >= {("1", "first"), ("1", "later"), ("2", "x")}
+    nodes = g.kg_normalize_nodes(g.kg_nodes_from_records(records))
+    no_edges = spark.createDataFrame([], "id string, ps bigint, mv bigint")
+    labels = {r.node_id: r.label for r in g.kg_resolve_nodes(nodes, no_edges).collect()}
+    assert labels["1"] == "first"

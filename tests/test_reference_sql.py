@@ -5,7 +5,18 @@ from __future__ import annotations
 import pytest
 
 from cinelake.operators.sql import available, reference_sql
-from cinelake.plans import catalog, community, dashboard, graph, maintenance, quadrant, ratings, revenue_model, streams
+from cinelake.plans import (
+    audit,
+    catalog,
+    community,
+    dashboard,
+    graph,
+    maintenance,
+    quadrant,
+    ratings,
+    revenue_model,
+    streams,
+)
 from tests.compare import assert_matches_sql, duck_over
 
 QUERIES = {
@@ -85,6 +96,9 @@ QUERIES = {
     "append_accounts": maintenance.append_accounts_job,
     "update_accounts": maintenance.update_accounts_job,
     "delete_accounts": maintenance.delete_accounts_job,
+    "erase_accounts": maintenance.erase_accounts_job,
+    "audit_source_tables": audit.audit_job,
+    "kg_assemble": graph.assemble_job,
 }
 
 
