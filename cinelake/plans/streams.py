@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinelake.sources.lake import new_location
 from cinelake.streaming import ratings, reviews
@@ -33,3 +34,16 @@ def review_stats_stream_job(spark: SparkSession, source_dir: str, root: str | No
     )
     query.awaitTermination()
     return reviews.current_review_stats(spark, f"{location}/stats")
+
+
+def compact_outputs_job(spark: SparkSession, totals_path: str, stats_path: str) -> DataFrame:
+    """Fold what both streams have stored into one current row per film, and return the rows.
+
+    Run it at any time, also while the streams go on.
+    """
+    outputs = {
+        "audience_ratings": ratings.compact_rating_totals(spark, totals_path),
+        "film_reviews": reviews.compact_review_stats(spark, stats_path),
+    }
+    parts = [df.select(F.lit(table).alias("stream_table"), "*") for table, df in outputs.items()]
+    return parts[0].unionByName(parts[1])

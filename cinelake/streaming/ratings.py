@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cinelake.sources.schemas import AUDIENCE_RATINGS
-from cinelake.streaming.upserts import batch_writer, current_rows
+from cinelake.streaming.upserts import batch_writer, compact, current_rows
 
 TOTALS_SCHEMA = "film_id bigint, rating_sum double, rating_count bigint"
 
@@ -56,5 +57,15 @@ def start_rating_totals(
 
 def current_rating_totals(spark: SparkSession, output_path: str) -> DataFrame:
     """The output table: one row per film with at least min_count rating rows."""
-    schema = spark.createDataFrame([], TOTALS_SCHEMA).schema
-    return current_rows(spark, output_path, ["film_id"], schema)
+    return current_rows(spark, output_path, ["film_id"], _schema(spark))
+
+
+def compact_rating_totals(spark: SparkSession, output_path: str) -> DataFrame:
+    """Fold the stored batches into one row per film and return them: film_id, event_count, rating_sum."""
+    compact(spark, output_path, ["film_id"], _schema(spark))
+    rows = current_rating_totals(spark, output_path)
+    return rows.select("film_id", F.col("rating_count").alias("event_count"), "rating_sum")
+
+
+def _schema(spark: SparkSession) -> StructType:
+    return spark.createDataFrame([], TOTALS_SCHEMA).schema

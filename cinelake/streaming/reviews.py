@@ -13,12 +13,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from cinelake.functions import half_up
 from cinelake.sources.schemas import FILM_REVIEWS
-from cinelake.streaming.upserts import batch_writer, current_rows
+from cinelake.streaming.upserts import batch_writer, compact, current_rows
 
-STATS_SCHEMA = "film_id bigint, review_count bigint, avg_rating double"
+STATS_SCHEMA = "film_id bigint, review_count bigint, avg_rating double, rating_sum double"
 
 
 def start_review_stats(
@@ -50,6 +51,7 @@ def start_review_stats(
             "review_count",
             F.when(F.col("rated") > 0, half_up(F.col("rating_sum") / F.col("rated"), 2))
             .otherwise(F.lit(0.0)).alias("avg_rating"),
+            "rating_sum",
         )
     )
     writer = (
@@ -63,5 +65,15 @@ def start_review_stats(
 
 def current_review_stats(spark: SparkSession, output_path: str) -> DataFrame:
     """The output table: one row per film with at least one review."""
-    schema = spark.createDataFrame([], STATS_SCHEMA).schema
-    return current_rows(spark, output_path, ["film_id"], schema)
+    return current_rows(spark, output_path, ["film_id"], _schema(spark)).drop("rating_sum")
+
+
+def compact_review_stats(spark: SparkSession, output_path: str) -> DataFrame:
+    """Fold the stored batches into one row per film and return them: film_id, event_count, rating_sum."""
+    compact(spark, output_path, ["film_id"], _schema(spark))
+    rows = current_rows(spark, output_path, ["film_id"], _schema(spark))
+    return rows.select("film_id", F.col("review_count").alias("event_count"), "rating_sum")
+
+
+def _schema(spark: SparkSession) -> StructType:
+    return spark.createDataFrame([], STATS_SCHEMA).schema

@@ -1,43 +1,110 @@
-"""An upsert table fed by micro-batches.
+"""An upsert table fed by micro-batches, and its compaction.
 
 Each micro-batch writes the rows it changed into its own `batch_id=<n>` folder
 with overwrite, so a batch that Spark replays after a failure rewrites the same
-folder instead of adding a second copy. The current table is the row with the
-largest batch id per key; `compact` folds the log into one snapshot.
+folder instead of adding a second copy. Rows hold totals, not differences.
+
+`compact` folds the batches so far into one snapshot. Readers take the newest
+logged snapshot and the batches after it. The log entry is written last: a
+compaction that stops half-way leaves readers with what they had. Batches and
+snapshots are removed one compaction late, so a reader that began before
+the newest one still finds its files.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Folders written by this process, the only ones that compaction may remove.
+_written: set[str] = set()
+
 
 def batch_writer(output_path: str) -> Callable[[DataFrame, int], None]:
     """A foreachBatch function that upserts the batch's changed rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+        _write_own(batch, f"{output_path}/batch_id={batch_id}")
 
     return write
 
 
-def current_rows(
-    spark: SparkSession, output_path: str, key: Sequence[str], schema: StructType
-) -> DataFrame:
-    """The newest row per key across all written batches (empty before the first batch)."""
+def _write_own(rows: DataFrame, folder: str) -> None:
+    rows.write.mode("overwrite").parquet(folder)
+    _written.add(folder)
+
+
+def _remove_own(spark: SparkSession, folder: str) -> None:
+    if folder in _written:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _written.discard(folder)
+
+
+def _snapshots(spark: SparkSession, output_path: str) -> list[Row]:
+    """Logged snapshots (location, upto), newest first; `upto` is the last batch folded in."""
+    try:
+        return spark.read.parquet(f"{output_path}/_snapshot_log").orderBy(F.col("upto").desc()).collect()
+    except AnalysisException:
+        return []
+
+
+def _batches(spark: SparkSession, output_path: str) -> DataFrame | None:
     try:
-        log = spark.read.parquet(output_path)
+        return spark.read.parquet(output_path)
     except AnalysisException:
+        return None
+
+
+def current_rows(
+    spark: SparkSession, output_path: str, key: Sequence[str], schema: StructType, upto: int | None = None
+) -> DataFrame:
+    """The newest row per key across the snapshot and later batches (empty before the first batch).
+
+    With `upto`, batches after that one are left out.
+    """
+    snapshots, log = _snapshots(spark, output_path), _batches(spark, output_path)
+    names = [f.name for f in schema.fields]
+    parts = []
+    if snapshots:
+        folded = spark.read.parquet(snapshots[0]["location"])
+        parts.append(folded.select(*names, F.lit(snapshots[0]["upto"]).alias("batch_id")))
+    if log is not None:
+        later = log.filter(F.col("batch_id") > snapshots[0]["upto"]) if snapshots else log
+        if upto is not None:
+            later = later.filter(F.col("batch_id") <= upto)
+        parts.append(later.select(*names, F.col("batch_id").cast("bigint").alias("batch_id")))
+    if not parts:
         return spark.createDataFrame([], schema)
-    values = [f.name for f in schema.fields if f.name not in key]
-    latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    values = F.struct(*[n for n in names if n not in key])
+    latest = rows.groupBy(*key).agg(F.max_by(values, F.col("batch_id")).alias("_row"))
     return latest.select(*key, "_row.*").select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
-def compact(spark: SparkSession, output_path: str, key: Sequence[str], schema: StructType, target: str) -> None:
-    """Write the current rows as one snapshot at `target` (a new folder)."""
-    current_rows(spark, output_path, key, schema).write.mode("errorifexists").parquet(target)
+def compact(spark: SparkSession, output_path: str, key: Sequence[str], schema: StructType) -> None:
+    """Fold all batches so far into a new snapshot; does nothing if there are no new ones.
+
+    Runs beside the stream: a batch that arrives meanwhile has a higher id and
+    stays for the next compaction.
+    """
+    snapshots, log = _snapshots(spark, output_path), _batches(spark, output_path)
+    newest = log.agg(F.max("batch_id").cast("bigint").alias("id")).first()["id"] if log is not None else None
+    if newest is None or (snapshots and newest <= snapshots[0]["upto"]):
+        return
+    location = f"{output_path}/_snapshots/{uuid.uuid4().hex}"
+    _write_own(current_rows(spark, output_path, key, schema, newest), location)
+    entry = spark.createDataFrame([(location, newest)], "location string, upto bigint")
+    entry.coalesce(1).write.mode("append").parquet(f"{output_path}/_snapshot_log")
+    if snapshots:
+        old = snapshots[0]["upto"]
+        for folder in [f for f in _written if f.startswith(f"{output_path}/batch_id=")]:
+            if int(folder.rsplit("=", 1)[1]) <= old:
+                _remove_own(spark, folder)
+        for earlier in snapshots[1:]:
+            _remove_own(spark, earlier["location"])
