@@ -289,14 +289,21 @@ def without_spans(text: str, spans: list[tuple[str, int, int]]) -> str:
 
 
 def redact_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """The documents with every secret in `text` replaced by its kind; other columns stay as they are."""
+    """The documents with every secret in `text` replaced by its kind.
+
+    `n_chars`, where present, follows the length of a text that changed. Other columns stay as they are.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scan = automaton(rules).scan
         for batch in batches:
             texts = batch["text"].to_pylist()
-            clean = [without_spans(t, found) if (found := scan(t)) else t for t in texts]
-            place = batch.schema.get_field_index("text")
-            yield batch.set_column(place, "text", pa.array(clean, batch.schema.field(place).type))
+            changed = {i: without_spans(t, found) for i, t in enumerate(texts) if (found := scan(t))}
+            columns = {"text": changed, "n_chars": {i: len(t) for i, t in changed.items()}}
+            for name, new in columns.items():
+                if (place := batch.schema.get_field_index(name)) >= 0 and new:
+                    values = [new.get(i, v) for i, v in enumerate(batch[name].to_pylist())]
+                    batch = batch.set_column(place, name, pa.array(values, batch.schema.field(place).type))
+            yield batch
 
     return docs.mapInArrow(run, docs.schema)

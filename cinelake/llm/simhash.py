@@ -59,15 +59,18 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(2 * counts > len(hashes)).view(">i8")[0])
 
 
-def _fingerprints(shingle: int):
+def _with_fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
+    """(doc_id, fp) of every document, and its `_row` where the input has one."""
+    others = [c for c in ("doc_id", "_row") if c in docs.columns]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [fingerprint(text.as_py(), shingle) for text in batch["text"]]
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array(values, pa.int64())], ["doc_id", "fp"]
+                [*[batch[c] for c in others], pa.array(values, pa.int64())], [*others, "fp"]
             )
 
-    return run
+    return docs.select(*others, "text").mapInArrow(run, ", ".join(f"{c} bigint" for c in [*others, "fp"]))
 
 
 def _distance(a: Column, b: Column) -> Column:
@@ -143,6 +146,14 @@ def _links_through_neighbours(points: DataFrame, max_bits: int) -> DataFrame:
     return near.join(first, "via").filter("fp != b").select(F.col("fp").alias("a"), "b").distinct()
 
 
+def _groups(points: DataFrame, max_bits: int, root: str | None) -> DataFrame:
+    """Adds `component` to rows with distinct fingerprints `fp`: equal for all that links connect."""
+    roots = connected_components(similar_pairs(points.select("fp"), max_bits, root), root)
+    return points.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
+        "component", F.coalesce("component", "fp")
+    )
+
+
 def near_duplicates(
     docs: DataFrame, shingle: int = 3, max_bits: int = 2, root: str | None = None
 ) -> DataFrame:
@@ -153,14 +164,9 @@ def near_duplicates(
     empty; all documents without words share fingerprint 0. Repeated rows are
     kept. A null id never names a component unless all its members have none.
     """
-    prints = materialize(
-        docs.select("doc_id", "text").mapInArrow(_fingerprints(shingle), "doc_id bigint, fp bigint"), root
-    )
+    prints = materialize(_with_fingerprints(docs.select("doc_id", "text"), shingle), root)
     points = materialize(prints.groupBy("fp").agg(F.min("doc_id").alias("first_id")), root)
-    roots = connected_components(similar_pairs(points.select("fp"), max_bits, root), root)
-    grouped = points.join(roots.withColumnRenamed("node", "fp"), "fp", "left").withColumn(
-        "component", F.coalesce("component", "fp")
-    )
+    grouped = _groups(points, max_bits, root)
     names = grouped.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = materialize(grouped.join(names, "component").select("fp", "component_id"), root)
     return prints.join(named, "fp").select(
@@ -169,8 +175,17 @@ def near_duplicates(
 
 
 def one_of_each(docs: DataFrame, shingle: int = 3, max_bits: int = 2, root: str | None = None) -> DataFrame:
-    """The documents without near-duplicates of a smaller doc_id. Documents without an id stay."""
-    others = materialize(
-        near_duplicates(docs, shingle, max_bits, root).filter("doc_id != component_id").select("doc_id"), root
-    )
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates: that with the smallest doc_id.
+
+    Rows are told apart by place, so of rows that repeat with their id one stays,
+    and different texts under one id are judged each by its own group. A document
+    without an id stays only if its whole group has none.
+    """
+    rows = materialize(docs.select(F.struct(*docs.columns).alias("_doc"), F.monotonically_increasing_id().alias("_row")), root)
+    prints = materialize(_with_fingerprints(rows.select("_doc.doc_id", "_doc.text", "_row"), shingle), root)
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    points = materialize(prints.groupBy("fp").agg(F.min(place).alias("first")), root)
+    stay = _groups(points, max_bits, root).groupBy("component").agg(F.min("first").alias("first")).select("first._row")
+    # Fewer rows go than stay, and only their places meet the texts.
+    go = materialize(prints.select("_row").join(stay, "_row", "left_anti"), root)
+    return rows.join(go, "_row", "left_anti").select("_doc.*")

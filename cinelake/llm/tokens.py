@@ -9,7 +9,7 @@ from __future__ import annotations
 import hashlib
 import json
 import os
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -79,21 +79,28 @@ class TokenEncoder:
     """
 
     def __init__(self, path: str) -> None:
+        self.path = path
         self.ranks = _as_ranks(json.loads(Path(path).read_text(encoding="utf-8")))
-        if self.ranks is None:
-            from tokenizers import Tokenizer
 
-            self.tokenizer = Tokenizer.from_file(path)
-            self.tokenizer.no_truncation()
-            self.tokenizer.no_padding()
+    @cached_property
+    def library(self):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids as unsigned 32-bit integers; none for null and for empty text."""
         if not text:
             return np.zeros(0, dtype=np.uint32)
         if self.ranks is not None:
-            return self.ranks.encode_to_numpy(text, allowed_special="all")
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
+            try:
+                return self.ranks.encode_to_numpy(text, allowed_special="all")
+            except ValueError:
+                pass  # white space for about a million characters is more than its splitter can hold
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
 @lru_cache(maxsize=2)
