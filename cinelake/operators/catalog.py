@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions import pages, trim_space
-from cinelake.operators.ranking import rank_all, top_ranked
+from cinelake.operators.ranking import page_ranked, rank_all, top_ranked
 
 # Column order of a catalogue list row (search page, top lists, details).
 LIST_COLUMNS = [
@@ -142,15 +142,13 @@ def search_films(
     takes the page. Step two widens only those ids to the snapshot row (maxima
     over all their rows, matching or not), attaches genres and sorts again.
     """
-    if page < 1 or page_size < 1:
-        raise ValueError("page and page_size start at 1")
     key, descending = _sort_order(order_by, order_dir)
     matching = filter_films(catalog, genres, **filters)
     if key == "film_id":
         keyed = matching.select("film_id").distinct()
     else:
         keyed = matching.groupBy("film_id").agg(F.max(key).alias(key))
-    page_ids = top_ranked(keyed, _ordering(key, descending), page_size, (page - 1) * page_size)
+    page_ids = page_ranked(keyed, _ordering(key, descending), page, page_size)
     rows = catalog.join(page_ids.select("film_id"), "film_id", "left_semi")
     widened = with_genres(catalog_snapshot(rows), genres)
     ranked = top_ranked(widened, _ordering(key, descending), None)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions import half_up, pages, search_tokens
 from cinelake.operators.catalog import catalog_snapshot
-from cinelake.operators.ranking import page_within, top_ranked
+from cinelake.operators.ranking import page_ranked, page_within, top_ranked
 
 ACCOUNT_COLUMNS = ["account_id", "username", "nickname", "avatar", "email", "role", "status",
                    "created_at", "updated_at"]
@@ -76,10 +76,8 @@ def count_accounts(accounts: DataFrame, page_size: int = 20, **filters) -> DataF
 
 def search_accounts(accounts: DataFrame, page: int = 1, page_size: int = 20, **filters) -> DataFrame:
     """One page of the account list, newest first."""
-    if page < 1 or page_size < 1:
-        raise ValueError("page and page_size start at 1")
     order = [F.col("created_at").desc(), F.col("account_id").desc()]
-    ranked = top_ranked(filter_accounts(accounts, **filters), order, page_size, (page - 1) * page_size)
+    ranked = page_ranked(filter_accounts(accounts, **filters), order, page, page_size)
     return ranked.select("rank", *ACCOUNT_COLUMNS)
 
 

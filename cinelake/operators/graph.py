@@ -438,30 +438,26 @@ def kg_ego_graph(
 ) -> DataFrame:
     """Filtered one-hop members per centre, and every enabled edge among them.
 
-    An edge belongs to centre C when both ends are members of C. Members of C
-    are C and its neighbours, so the centres of an end x are x and x's
-    neighbours. Each edge finds its candidate centres through its end with
-    the lower degree, then keeps those where the other end is a member too.
-    The work per edge is bounded by the smaller degree of its two ends, and no
-    centre's members are ever paired with each other.
+    An edge belongs to centre C when both ends are members of C. Each edge finds
+    its candidate centres through the end that fewer centres have as a member,
+    then keeps those that have the other end too. Edges with an end that no centre
+    has drop out first, so a few centres cost little, and no centre's members are
+    ever paired with each other.
     """
     rel_on = {r: True for r in RELATIONS}
     rel_on.update(relations or {})
     enabled = [r for r in RELATIONS if rel_on[r]]
     visible = kg_filter_nodes(nodes, person_stats, show, vote, year).select("node_id")
-    adjacency = kg_adjacency(edges)
-    members = materialize(kg_one_hop(adjacency, centers).join(visible, "node_id", "left_semi"))
+    members = materialize(kg_one_hop(kg_adjacency(edges), centers).join(visible, "node_id", "left_semi"))
 
-    degree = adjacency.groupBy(F.col("node").alias("end")).agg(F.count(F.lit(1)).alias("deg"))
+    spread = members.groupBy("node_id").agg(F.count(F.lit(1)).alias("centers"))
     picked = edges.filter(F.col("rel").isin(*enabled)).select("source", "target", "rel", "weight")
-    with_deg = (
-        picked.join(degree.withColumnRenamed("end", "source").withColumnRenamed("deg", "ds"),
-                    "source", "left")
-        .join(degree.withColumnRenamed("end", "target").withColumnRenamed("deg", "dt"),
-              "target", "left")
-    )
-    via_source = F.coalesce(F.col("ds"), F.lit(0)) <= F.coalesce(F.col("dt"), F.lit(0))
-    keyed = with_deg.select(
+    shared = (
+        picked.join(spread.select(F.col("node_id").alias("source"), F.col("centers").alias("by_source")), "source")
+        .join(spread.select(F.col("node_id").alias("target"), F.col("centers").alias("by_target")), "target")
+    )
+    via_source = F.col("by_source") <= F.col("by_target")
+    keyed = shared.select(
         "source", "target", "rel", "weight",
         F.when(via_source, F.col("source")).otherwise(F.col("target")).alias("near"),
         F.when(via_source, F.col("target")).otherwise(F.col("source")).alias("far"),

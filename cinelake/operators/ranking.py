@@ -3,7 +3,9 @@
 Global lists use `orderBy().offset().limit()`, which Spark plans as a
 `TakeOrderedAndProject`: every task keeps only its best rows, so no single task
 ever sorts the whole table. The rank is numbered afterwards over that short
-result. Per-group pages use `row_number` over a window partitioned by the
+result. A page far down the list would make every task keep all rows before it, so
+beyond KEPT_ROWS the table is put in order range by range instead, and only the
+ranges that hold the page are numbered. Per-group pages use `row_number` over a window partitioned by the
 group; a `rank <= n` filter lets Spark cut each group early (`WindowGroupLimit`).
 Callers pass orders that end in a unique key, so ranks are repeatable.
 """
@@ -17,6 +19,8 @@ from pyspark.sql import functions as F
 
 from cinelake.sources.lake import materialize
 
+KEPT_ROWS = 10_000  # rows that a task may keep to find the top of a list
+
 
 def top_ranked(
     df: DataFrame,
@@ -59,25 +63,39 @@ def page_within(
     return ranked.filter((F.col(rank_col) >= lo) & (F.col(rank_col) <= hi))
 
 
-def sequence_numbers(df: DataFrame, order_col: str, rank_col: str) -> DataFrame:
-    """Number rows 1, 2, ... by a unique order column without a single-partition window.
+def _in_ranges(df: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
+    """The rows with their range `_part`, and per range its size `_n` and the rows before it, `_offset`.
 
-    Rows are range-partitioned on the order column and written once, so the
-    partition boundaries are fixed; each partition numbers its own rows, and a
-    prefix sum over the per-partition counts (one row per partition) gives
-    each partition its offset.
+    Rows are written once, so the ranges' boundaries are fixed. The second table has one row per task.
     """
-    ranged = materialize(
-        df.repartitionByRange(order_col).withColumn("_part", F.spark_partition_id())
-    )
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(order_col))
+    ranged = materialize(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"),
-    )
+    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
+    return ranged, counts.withColumn("_offset", before)
+
+
+def _numbered(ranged: DataFrame, offsets: DataFrame, order: Sequence[Column], rank_col: str) -> DataFrame:
+    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
     return (
         ranged.join(F.broadcast(offsets), "_part")
         .withColumn(rank_col, (F.col("_offset") + local).cast("bigint"))
-        .drop("_part", "_offset")
+        .drop("_part", "_n", "_offset")
     )
+
+
+def sequence_numbers(df: DataFrame, order_col: str, rank_col: str) -> DataFrame:
+    """Number rows 1, 2, ... by a unique order column without a single-partition window."""
+    return _numbered(*_in_ranges(df, [F.col(order_col)]), [F.col(order_col)], rank_col)
+
+
+def page_ranked(df: DataFrame, order: Sequence[Column], page: int, page_size: int, rank_col: str = "rank") -> DataFrame:
+    """One page of a list in `order`, with ranks counted from the first page."""
+    if page < 1 or page_size < 1:
+        raise ValueError("page and page_size start at 1")
+    before, last = (page - 1) * page_size, page * page_size
+    if last <= KEPT_ROWS:
+        return top_ranked(df, order, page_size, before, rank_col)
+    ranged, offsets = _in_ranges(df, order)
+    holding = offsets.filter((F.col("_offset") < last) & (F.col("_offset") + F.col("_n") > before))
+    numbered = _numbered(ranged, holding, order, rank_col)
+    return numbered.filter((F.col(rank_col) > before) & (F.col(rank_col) <= last)).withColumn(rank_col, F.col(rank_col).cast("int"))

@@ -112,31 +112,31 @@ def bundle_query(spark: SparkSession, source_dir: str, genre_limit: int = 8) ->
     Sections: hero (the top-grossing film's card), keywords, financials and
     trajectory of the hero, its star graph, production trends, genre share,
     the five latest review cards and six discovery tiles (top-rated films).
-    Per-film sections first cut the catalogue to the hero or the tiles by a
-    semi-join with at most six ids, so they never scan more than those films.
+    The hero and the tiles, seven ids at most, are found first. Per-film sections
+    then read only those films: the ids stand in filters that reach the scans.
     """
     catalog, genres, directors, reviews, accounts = read_tables(
         spark, source_dir, "film_catalog", "film_genres", "film_directors", "film_reviews", "accounts"
     )
-    hero_id = F.broadcast(cat.top_grossing_films(catalog, genres, 1).select("film_id"))
-    tile_ids = cat.top_rated_films(catalog, genres, 6).select("film_id", F.col("rank").alias("tile"))
-    hero_rows = catalog.join(hero_id, "film_id", "left_semi")
-    tile_rows = catalog.join(F.broadcast(tile_ids.select("film_id")), "film_id", "left_semi")
+    hero = [r.film_id for r in cat.top_grossing_films(catalog, genres, 1).select("film_id").collect()]
+    tiles = [r.film_id for r in cat.top_rated_films(catalog, genres, 6).orderBy("rank").select("film_id").collect()]
 
+    def of(ids: list[int]) -> list[DataFrame]:
+        return [table.filter(F.col("film_id").isin(ids)) for table in (catalog, genres, directors)]
+
+    hero_rows, hero_genres, hero_directors = of(hero)
     details = (
         cat.catalog_snapshot(hero_rows.select("film_id", "title"))
-        .join(cat.joined_names(genres.join(hero_id, "film_id", "left_semi"), "genre_name", "genres"),
-              "film_id", "left")
-        .join(cat.joined_names(directors.join(hero_id, "film_id", "left_semi"), "director_name",
-                               "directors"), "film_id", "left")
+        .join(cat.joined_names(hero_genres, "genre_name", "genres"), "film_id", "left")
+        .join(cat.joined_names(hero_directors, "director_name", "directors"), "film_id", "left")
     )
+    place = F.array_position(F.array(*map(F.lit, tiles)).cast("array<bigint>"), F.col("film_id"))
     latest = com.latest_reviews(reviews, accounts, catalog, 5)
     cards = com.review_cards(latest.withColumn("updated_at", F.lit(None).cast("timestamp_ntz")))
-    tiles = serving.film_cards(tile_rows, genres, directors).join(F.broadcast(tile_ids), "film_id")
     trends = ops.production_trends(catalog)
     sections = [
-        _section("hero", serving.film_cards(hero_rows, genres, directors), F.lit(1)),
-        _section("keywords", serving.keyword_tags(hero_rows, genres), F.col("position") + 1),
+        _section("hero", serving.film_cards(hero_rows, hero_genres, hero_directors), F.lit(1)),
+        _section("keywords", serving.keyword_tags(hero_rows, hero_genres), F.col("position") + 1),
         _section("financials", serving.financial_breakdown(hero_rows), F.lit(1)),
         _section("trajectory", serving.revenue_trajectory(hero_rows), F.col("day") / 10 + 1),
         _section("star_graph", kg_from_catalog(details), F.col("position") + 1),
@@ -144,7 +144,7 @@ def bundle_query(spark: SparkSession, source_dir: str, genre_limit: int = 8) ->
         _section("genres", ops.genre_distribution(genres, genre_limit), F.col("rank")),
         _section("latest_reviews", cards.join(latest.select("review_id", "rank"), "review_id"),
                  F.col("rank")),
-        _section("discovery", tiles, F.col("tile")),
+        _section("discovery", serving.film_cards(*of(tiles)), place),
     ]
     out = sections[0]
     for more in sections[1:]:

@@ -21,19 +21,27 @@ def _normalized(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFr
     return g.kg_normalize_nodes(nodes), g.kg_normalize_edges(edges)
 
 
-def resolve(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+Graph = tuple[DataFrame, DataFrame]
+
+
+def resolve(spark: SparkSession, source_dir: str, built: Graph | None = None) -> Graph:
     """Resolved nodes (written once) and resolved edges (a plan over them).
 
+    `built` is a graph resolved before, such as `load_built_graph` gives; it is used as it stands.
     Resolving nodes needs the role counts, a full pass over the edges; the
     resolved nodes are then read by both edge-end lookups and by most graph
     queries, so they are written once instead of recomputed per use.
     """
+    if built is not None:
+        return built
     nodes, edges = _normalized(spark, source_dir)
     resolved = materialize(g.kg_resolve_nodes(nodes, g.kg_role_counts(edges)))
     return resolved, g.kg_resolve_edges(edges, resolved)
 
 
-def _resolved_materialized(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
+def _resolved_materialized(spark: SparkSession, source_dir: str, built: Graph | None) -> Graph:
+    if built is not None:
+        return built
     nodes, edges = resolve(spark, source_dir)
     return nodes, materialize(edges)
 
@@ -117,50 +125,61 @@ def assemble_job(spark: SparkSession, source_dir: str, root: str | None = None)
     return publish_tables(spark, "kg_assemble", tables, root)["edges"]
 
 
-def person_stats_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return g.kg_person_stats(resolve(spark, source_dir)[1])
+# Queries over the graph resolve the folder's exports, unless they are given a graph built before.
 
 
-def adjacency_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    return g.kg_adjacency(resolve(spark, source_dir)[1])
+def person_stats_query(spark: SparkSession, source_dir: str, built: Graph | None = None) -> DataFrame:
+    return g.kg_person_stats(resolve(spark, source_dir, built)[1])
 
 
-def filter_nodes_query(spark: SparkSession, source_dir: str, **view) -> DataFrame:
-    nodes, edges = resolve(spark, source_dir)
+def adjacency_query(spark: SparkSession, source_dir: str, built: Graph | None = None) -> DataFrame:
+    return g.kg_adjacency(resolve(spark, source_dir, built)[1])
+
+
+def filter_nodes_query(spark: SparkSession, source_dir: str, built: Graph | None = None, **view) -> DataFrame:
+    nodes, edges = resolve(spark, source_dir, built)
     return g.kg_filter_nodes(nodes, g.kg_person_stats(edges), **view)
 
 
-def top_films_query(spark: SparkSession, source_dir: str, **ranges) -> DataFrame:
-    return g.kg_top_films(resolve(spark, source_dir)[0], **ranges)
+def top_films_query(spark: SparkSession, source_dir: str, built: Graph | None = None, **ranges) -> DataFrame:
+    return g.kg_top_films(resolve(spark, source_dir, built)[0], **ranges)
 
 
-def top_people_query(spark: SparkSession, source_dir: str, role: str = "actor", limit: int = 48) -> DataFrame:
-    return g.kg_top_people(g.kg_person_stats(resolve(spark, source_dir)[1]), role, limit)
+def top_people_query(
+    spark: SparkSession, source_dir: str, role: str = "actor", limit: int = 48, built: Graph | None = None
+) -> DataFrame:
+    return g.kg_top_people(g.kg_person_stats(resolve(spark, source_dir, built)[1]), role, limit)
 
 
-def hub_graph_query(spark: SparkSession, source_dir: str, kind: str | None = "movie", **view) -> DataFrame:
-    nodes, edges = resolve(spark, source_dir)
+def hub_graph_query(
+    spark: SparkSession, source_dir: str, kind: str | None = "movie", built: Graph | None = None, **view
+) -> DataFrame:
+    nodes, edges = resolve(spark, source_dir, built)
     return g.kg_hub_graph(nodes, g.kg_person_stats(edges), kind, **view)
 
 
-def one_hop_query(spark: SparkSession, source_dir: str, centers: DataFrame | None = None) -> DataFrame:
+def one_hop_query(
+    spark: SparkSession, source_dir: str, centers: DataFrame | None = None, built: Graph | None = None
+) -> DataFrame:
     """One-hop neighbourhoods; by default every resolved node is a centre."""
-    nodes, edges = _resolved_materialized(spark, source_dir)
+    nodes, edges = _resolved_materialized(spark, source_dir, built)
     if centers is None:
         centers = nodes.select("node_id")
     return g.kg_one_hop(g.kg_adjacency(edges), centers)
 
 
-def ego_graph_query(spark: SparkSession, source_dir: str, centers: DataFrame | None = None, **view) -> DataFrame:
+def ego_graph_query(
+    spark: SparkSession, source_dir: str, centers: DataFrame | None = None, built: Graph | None = None, **view
+) -> DataFrame:
     """Ego graphs; by default every resolved node is a centre."""
-    nodes, edges = _resolved_materialized(spark, source_dir)
+    nodes, edges = _resolved_materialized(spark, source_dir, built)
     if centers is None:
         centers = nodes.select("node_id")
     return g.kg_ego_graph(nodes, edges, g.kg_person_stats(edges), centers, **view)
 
 
-def node_scores_query(spark: SparkSession, source_dir: str) -> DataFrame:
-    nodes, edges = resolve(spark, source_dir)
+def node_scores_query(spark: SparkSession, source_dir: str, built: Graph | None = None) -> DataFrame:
+    nodes, edges = resolve(spark, source_dir, built)
     return g.kg_node_scores(nodes, g.kg_person_stats(edges))
 
 
@@ -177,9 +196,8 @@ def from_catalog_query(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_built_graph(spark: SparkSession, root: str | None = None) -> tuple[DataFrame, DataFrame]:
     """The resolved (nodes, edges) of the newest committed graph build, for the graph queries.
 
-    The operators in `cinelake.operators.graph` take these tables directly, so
-    a serving job resolves the graph once with `build_job` and then answers
-    every filter, top list, hub, one-hop and ego query from the stored copy.
+    Given as `built=` to the graph queries, it answers every filter, top list, hub,
+    one-hop and ego query from the stored copy.
     """
     location = current_location(spark, "kg_build", root)
     if location is None:
