@@ -8,6 +8,7 @@ many rules there are.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,7 +24,8 @@ class Rule:
 
     A match takes the whole run; one whose run is shorter than `least` is passed
     over, with its text. Heads know literals, [classes], (groups), |, ? and *;
-    with `any_case`, their letters match in either case.
+    with `any_case`, their letters match in either case. `rest`, a pattern that
+    also matches nothing, takes what belongs to the secret behind that run.
     """
 
     kind: str
@@ -31,7 +33,21 @@ class Rule:
     tail: str
     least: int
     any_case: bool = False
-
+    rest: re.Pattern[bytes] | None = None
+
+
+# What follows the BEGIN line of a private key. Line ends may be lost, or written as \\n within quotes.
+_GAP = rb"(?:[\s\"'+,>#*]|\\[nrt])"
+_LINE_END = rb"[ \t\r\"'+,]*(?:\n|\\n"
+_KEY_BODY = re.compile(
+    # All up to the END line, if it comes before another key.
+    rb"(?:[^-]++|-(?!----(?:BEGIN|END) [A-Z ]*PRIVATE KEY))*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-*"
+    # Without one: header lines, long runs of base64 and lines of nothing else, and what is left at the text's end.
+    rb"|(?:\r?\n(?:Proc-Type|DEK-Info|Version|Comment|Charset|Hash|MessageID): [^\n]*)*+"
+    rb"(?:(?:" + _GAP + rb"++[A-Za-z0-9+/=]{20,}+"
+    rb"|" + _LINE_END + rb")" + _GAP + rb"*+[A-Za-z0-9+/=]++(?=" + _LINE_END + rb"|\Z)))++"
+    rb"(?:" + _GAP + rb"++[A-Za-z0-9+/=]++(?=\s*+\Z))?+)?+"
+)
 
 BASE_KINDS = ("assign", "access", "hex")
 RULES = (
@@ -44,7 +60,7 @@ RULES = (
     Rule("code_host", "gh[pousr]_", "A-Za-z0-9", 36),
     Rule("chat", "xox[abprs]-", "A-Za-z0-9-", 20),
     Rule("cloud_key", "AIza", "A-Za-z0-9_-", 35),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY", "-", 5),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY( BLOCK)?", "-", 5, rest=_KEY_BODY),
 )
 
 # Runs of a rule without a head begin at every character of the tail class; they are reported from this length on.
@@ -237,7 +253,8 @@ class Automaton:
                     start, tail = self._match(r, data, floors[r], i)
                     floors[r] = i
                     if i - tail >= self.rules[r].least:
-                        found.append((start, r, i))
+                        rest = self.rules[r].rest
+                        found.append((start, r, rest.match(data, i).end() if rest else i))
         if not data.isascii():
             points = {b: len(data[:b].decode()) for start, _, end in found for b in (start, end)}
             found = [(points[start], r, points[end]) for start, r, end in found]
