@@ -1,7 +1,8 @@
 """Passages that repeat across documents, removed by hashing lines and their sentences.
 
 Each line is a paragraph of one or more sentences. Hashing sentences as well as
-lines also finds a passage that stands in the middle of a paragraph.
+lines also finds a passage that stands in the middle of a paragraph. Sentences
+too short to tell a passage by are hashed together with their neighbours.
 """
 
 from __future__ import annotations
@@ -17,35 +18,56 @@ from pyspark.sql import functions as F
 LEAST_WORDS = 6
 _LAST = 2**63 - 1
 
-# A sentence: up to a full stop, exclamation or question mark with space behind it, or to the line's end.
-_UNIT = re.compile(r"[^\s].*?(?:[.!?]+(?=\s)|$)", re.M)
-_EDGES = " .,;:!?\"'()[]"
+# A sentence: up to a full stop, exclamation or question mark with space behind it, an ideographic one, or the line's end.
+_UNIT = re.compile(r"[^\s].*?(?:[.!?]+(?=\s)|[。！？｡]+[”’」』）]*|$)", re.M)
+_EDGES = " .,;:!?\"'()[]。！？｡，、：；“”‘’「」『』（）"
+# Characters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+_CHARACTERS = 2  # of these scripts that count as a word
+
+
+def _length(sentence: str, words: list[str]) -> int:
+    """Number of words, by characters where no spaces part them."""
+    unspaced = 0 if sentence.isascii() else len(_UNSPACED.findall(sentence))
+    return max(len(words), unspaced // _CHARACTERS)
 
 
 def units(text: str, least_words: int = LEAST_WORDS) -> Iterator[tuple[int, int, bytes]]:
-    """(start, end, digest) of every sentence with at least `least_words` words.
+    """(start, end, digest) of every line and every sentence with at least `least_words` words.
 
-    Shorter sentences in a row count as one, if together they are long enough.
-    Case, white space and marks around a sentence don't count for the digest.
+    A shorter sentence counts together with as many of those behind it as are
+    needed for that length, and likewise with those before it, also across line
+    ends. So every passage of whole sentences that is long enough is covered by
+    units within it, whatever stands beside it. Case, white space and marks
+    around a sentence don't count for the digest.
     """
-    short: list[tuple[int, int]] = []
-    short_words: list[str] = []
-
-    def joined() -> Iterator[tuple[int, int, bytes]]:
-        if len(short_words) >= least_words:
-            yield short[0][0], short[-1][1], xxhash.xxh3_128_digest(" ".join(short_words))
-        short.clear()
-        short_words.clear()
-
-    for found in _UNIT.finditer(text):
-        words = found[0].strip(_EDGES).lower().split()
-        if len(words) >= least_words:
-            yield from joined()
-            yield found.start(), found.end(), xxhash.xxh3_128_digest(" ".join(words))
-        else:
-            short.append(found.span())
-            short_words += words
-    yield from joined()
+    found: list[tuple[int, int, list[str], int]] = []
+    for match in _UNIT.finditer(text):
+        if words := match[0].strip(_EDGES).lower().split():
+            found.append((*match.span(), words, _length(match[0], words)))
+
+    def unit(first: int, last: int) -> tuple[int, int, bytes]:
+        words = found[first][2] if first == last else [w for s in found[first:last + 1] for w in s[2]]
+        return found[first][0], found[last][1], xxhash.xxh3_128_digest(" ".join(words))
+
+    line, line_end = 0, -1
+    for i, (start, _, _, length) in enumerate(found):
+        if start > line_end:
+            line_end = text.find("\n", start) % (len(text) + 1)
+            line = i
+        if (i + 1 == len(found) or found[i + 1][0] > line_end) and i > line:
+            if sum(s[3] for s in found[line:i + 1]) >= least_words:
+                yield unit(line, i)
+        if length >= least_words:
+            yield unit(i, i)
+            continue
+        for step, stop in ((1, len(found)), (-1, -1)):
+            total, other = length, i
+            while total < least_words and other + step != stop:
+                other += step
+                total += found[other][3]
+            if total >= least_words:
+                yield unit(min(i, other), max(i, other))
 
 
 def _digests(least_words: int):
@@ -64,18 +86,19 @@ def _digests(least_words: int):
 def without_repeats(
     text: str, elsewhere: dict[bytes, int], own: int, least_words: int = LEAST_WORDS
 ) -> tuple[str, list[dict]]:
-    """The text without sentences that an earlier document (digest -> id) or the text itself had before.
+    """The text without passages that an earlier document (digest -> id) or the text itself had before.
 
     Also returns what was removed: start and end in the original text, and the
-    document that keeps the passage. A removed sentence takes the space behind it along.
+    document that keeps the passage. A removed passage takes the space behind it along.
     """
-    kept, removed, at, seen = [], [], 0, set()
-    for start, end, digest in units(text, least_words):
-        if digest in elsewhere or digest in seen:
+    kept, removed, at, first_end = [], [], 0, {}
+    for start, end, digest in sorted(units(text, least_words), key=lambda unit: (unit[0], -unit[1])):
+        # What overlaps its own first occurrence is no repeat of it.
+        if (digest in elsewhere or first_end.setdefault(digest, end) <= start) and end > at:
+            start = max(start, at)
             kept.append(text[at:start])
             at = end + (text[end:end + 1].isspace())
             removed.append({"start": start, "end": end, "first_doc_id": elsewhere.get(digest, own)})
-        seen.add(digest)
     return "".join([*kept, text[at:]]), removed
 
 
@@ -98,7 +121,7 @@ def _remove(least_words: int, spans: pa.DataType):
 def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """doc_id, text without repeats, and removed (start, end, first_doc_id) for every document.
 
-    Of equal sentences, the first one of the document with the smallest doc_id
+    Of equal passages, the first one of the document with the smallest doc_id
     stays. Offsets are code points of the original text, end exclusive. Null text
     counts as empty. Rows without an id rank last and keep what only they share;
     rows with equal ids count as one document. Other columns are ignored.
