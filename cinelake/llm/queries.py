@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinelake.llm.alignment import align_tokens
+from cinelake.llm.bpe import decode_ids, encode_texts
+from cinelake.llm.lexical import build_index, ranked_search
 from cinelake.llm.line_dedup import remove_repeated_passages
 from cinelake.llm.mixing import mix_sources
 from cinelake.llm.nearest import nearest_neighbours
@@ -18,6 +21,7 @@ from cinelake.llm.quality import quality_verdicts
 from cinelake.llm.secret_scan import BASE_KINDS, find_secrets
 from cinelake.llm.simhash import near_duplicates
 from cinelake.llm.token_counts import count_tokens
+from cinelake.llm.tokens import tokenizer_path
 from cinelake.llm.warc import archived_pages, page_records, read_warc, write_warc
 from cinelake.sources.lake import new_location
 from cinelake.sources.tables import table_path
@@ -95,3 +99,29 @@ def nearest_vectors_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors of every vector whose id is divisible by 50."""
     vectors = _table(spark, source_dir, "embeddings")
     return nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+
+
+def token_alignment_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer overlap in every document, and how common the overlaps are."""
+    found = align_tokens(
+        _table(spark, source_dir, "documents"), tokenizer_path(), tokenizer_path(name="piece_bpe_32k.model")
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return found.select(*[c for c in found.columns if c != "groups"], digest.alias("groups_sha256"))
+
+
+def ranked_search_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item's words best."""
+    index = build_index(_table(spark, source_dir, "documents"))
+    return ranked_search(index, _table(spark, source_dir, "benchmark"), k=10)
+
+
+def encoding_round_trip_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's token ids and the text they decode to, as digests."""
+    tokenizer = tokenizer_path(name="word_bpe_49k.json")
+    decoded = decode_ids(encode_texts(_table(spark, source_dir, "documents"), tokenizer), tokenizer)
+    return decoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )

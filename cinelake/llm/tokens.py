@@ -30,9 +30,9 @@ _BYTE_OF = {chr(b): b for b in _PRINTABLE} | {
 }
 
 
-def tokenizer_path(path: str | None = None) -> str:
-    """The given file, or the default tokenizer in the folder named by TOKENIZER_DIR."""
-    return path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+def tokenizer_path(path: str | None = None, name: str = DEFAULT_TOKENIZER) -> str:
+    """The given file, or the named tokenizer in the folder named by TOKENIZER_DIR."""
+    return path or os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def tokenizer_digest(path: str) -> str:
