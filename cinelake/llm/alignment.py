@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -27,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.llm.blocks import ragged, text_blocks
+from cinelake.llm.blocks import distinct, ragged, text_blocks
 from cinelake.llm.perfect_hash import PerfectHash
 from cinelake.llm.tokens import _BYTE_OF, TokenEncoder
 from cinelake.sources.lake import materialize
@@ -56,11 +57,24 @@ class Aligned:
 
     n_a: np.ndarray
     n_b: np.ndarray
-    n_groups: np.ndarray
+    groups_to: np.ndarray  # groups up to the end of each stretch
     same: np.ndarray  # whether both tokenizers keep the stretch's bytes
     links: np.ndarray
     pairs: np.ndarray  # first id times the second vocabulary's size, plus second id
-    groups: list[str]
+    a: np.ndarray  # all ids, and up to which of them each group goes
+    b: np.ndarray
+    to_a: np.ndarray
+    to_b: np.ndarray
+
+    def groups(self) -> list[str]:
+        """Each stretch's groups as `a1,a2|b1;a3|b2,b3`."""
+        a, b = list(map(str, self.a.tolist())), list(map(str, self.b.tolist()))
+        to_a, to_b, to = self.to_a.tolist(), self.to_b.tolist(), self.groups_to.tolist()
+        single = lambda ids, i, j: ids[i] if j == i + 1 else ",".join(ids[i:j])
+        groups = [
+            f"{single(a, i, j)}|{single(b, k, m)}" for i, j, k, m in zip([0, *to_a], to_a, [0, *to_b], to_b)
+        ]
+        return [groups[i] if j == i + 1 else ";".join(groups[i:j]) for i, j in zip([0, *to], to)]
 
 
 class Aligner:
@@ -100,35 +114,38 @@ class Aligner:
         """Every stretch as it stands after a space, which the second tokenizer adds itself."""
         a = [self._first_ids(" " + s) for s in stretches]
         b = self.second.encode(stretches, num_threads=1) if stretches else []
-        same = np.array([
-            b"".join(map(self.first_bytes.get, x)) == b"".join(map(self.second_bytes.get, y)) == b" " + s.encode()
-            for s, x, y in zip(stretches, a, b)
-        ], bool)
-        a, b = ([ids if ok else [] for ids, ok in zip(side, same)] for side in (a, b))
+        same = self._same(stretches, a, b)
+        if not same.all():
+            a, b = ([ids if ok else [] for ids, ok in zip(side, same)] for side in (a, b))
         n_a, n_b = (np.array(list(map(len, side)), np.int64) for side in (a, b))
-        a, b = (np.array([i for ids in side for i in ids], np.int64) for side in (a, b))
+        a, b = (np.array(list(chain.from_iterable(side)), np.int64) for side in (a, b))
         ends_a, ends_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
         # Between two neighbouring token ends lies just one overlap of a first and a second token.
-        ends = np.union1d(ends_a, ends_b)
+        ends = distinct(np.concatenate([ends_a, ends_b]))
         at_a, at_b = np.searchsorted(ends_a, ends), np.searchsorted(ends_b, ends)
         shared = np.flatnonzero((ends_a[at_a] == ends) & (ends_b[at_b] == ends))
-        stops = np.concatenate([[0], ends_a])[np.cumsum(n_a)]
-        links = np.searchsorted(ends, stops, "right")
-        groups_to = np.searchsorted(shared, links)
+        links = np.searchsorted(ends, np.concatenate([[0], ends_a])[np.cumsum(n_a)], "right")
         return Aligned(
-            n_a, n_b, np.diff(groups_to, prepend=0), same, np.concatenate([[0], links]),
-            a[at_a] * self.width + b[at_b], _written(a, b, at_a[shared] + 1, at_b[shared] + 1, groups_to),
+            n_a, n_b, np.searchsorted(shared, links), same, np.concatenate([[0], links]),
+            a[at_a] * self.width + b[at_b], a, b, at_a[shared] + 1, at_b[shared] + 1,
         )
 
-
-def _written(a: np.ndarray, b: np.ndarray, to_a: np.ndarray, to_b: np.ndarray, groups_to: np.ndarray) -> list[str]:
-    """Each stretch's groups as `a1,a2|b1;a3|b2,b3`."""
-    a, b, to_a, to_b = list(map(str, a.tolist())), list(map(str, b.tolist())), to_a.tolist(), to_b.tolist()
-    groups = [
-        f"{','.join(a[i:j])}|{','.join(b[k:m])}"
-        for i, j, k, m in zip([0, *to_a], to_a, [0, *to_b], to_b)
-    ]
-    return [";".join(groups[i:j]) for i, j in zip([0, *groups_to.tolist()], groups_to.tolist())]
+    def _same(self, stretches: list[str], a: list[list[int]], b: list[list[int]]) -> np.ndarray:
+        """Whether the tokens of each stretch are its bytes; all are compared in one go if they can be."""
+        full = [b" " + s.encode() for s in stretches]
+        lengths = np.array(list(map(len, full)), np.int64)
+        for ids, of, sizes in ((a, self.first_bytes, self.sizes[0]), (b, self.second_bytes, self.sizes[1])):
+            flat = list(chain.from_iterable(ids))
+            ends = np.cumsum([0, *map(len, ids)])
+            taken = np.diff(np.concatenate([[0], np.cumsum(sizes[np.array(flat, np.int64)])])[ends])
+            if not np.array_equal(taken, lengths) or b"".join(map(of.__getitem__, flat)) != b"".join(full):
+                break
+        else:
+            return np.ones(len(full), bool)
+        return np.array([
+            all(b"".join(map(of.get, ids)) == text for ids, of in ((x, self.first_bytes), (y, self.second_bytes)))
+            for text, x, y in zip(full, a, b)
+        ], bool)
 
 
 @lru_cache(maxsize=1)
@@ -139,12 +156,13 @@ def aligner(first: str, second: str) -> Aligner:
 
 def _linked_pairs(aligned: Aligned, sequence: np.ndarray, doc: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of a block in order, and how many of its documents hold each."""
-    keys = np.unique(doc * np.int64(len(aligned.same)) + sequence)
+    keys = distinct(doc * np.int64(len(aligned.same)) + sequence)
     doc, stretch = np.divmod(keys, max(1, len(aligned.same)))
     doc, stretch = doc[good[doc]], stretch[good[doc]]
     starts, lengths = aligned.links[stretch], np.diff(aligned.links)[stretch]
-    held = np.unique(aligned.pairs[ragged(starts, lengths)] * len(good) + np.repeat(doc, lengths))
-    return np.unique(held // max(1, len(good)), return_counts=True)
+    held = distinct(aligned.pairs[ragged(starts, lengths)] * len(good) + np.repeat(doc, lengths)) // max(1, len(good))
+    starts = np.flatnonzero(np.diff(held, prepend=-1))
+    return held[starts], np.diff(starts, append=len(held))
 
 
 def _first_pass(first: str, second: str):
@@ -258,9 +276,10 @@ def _second_pass(first: str, second: str):
             counts, highest = (np.zeros(len(aligned.pairs), np.int64) for _ in range(2))
             counts[looked_up], highest[looked_up] = table[1][at], table[2][at]
             by_stretch = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[aligned.links])
-            sums = [aligned.n_a, aligned.n_b, aligned.n_groups, np.diff(aligned.links), by_stretch(highest), by_stretch(counts)]
+            written = aligned.groups()
+            sums = [aligned.n_a, aligned.n_b, np.diff(aligned.groups_to, prepend=0), np.diff(aligned.links), by_stretch(highest), by_stretch(counts)]
             groups = [
-                ";".join([aligned.groups[s] for s in sequence[end - n:end].tolist()]) if ok else ""
+                ";".join([written[s] for s in sequence[end - n:end].tolist()]) if ok else ""
                 for end, n, ok in zip(ends.tolist(), lengths.tolist(), good)
             ]
             yield pa.RecordBatch.from_arrays(

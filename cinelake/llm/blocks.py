@@ -34,3 +34,9 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The places of several runs, one after another: starts[0], starts[0] + 1, ..., starts[1], ..."""
     ends = np.cumsum(lengths)
     return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order."""
+    values = np.sort(values)
+    return values[np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))] if len(values) else values

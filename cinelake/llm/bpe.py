@@ -27,7 +27,7 @@ from cinelake.llm.blocks import ragged, text_blocks
 
 BLOCK = 4 << 20  # bytes of text that are encoded together
 SPACES = " \n\t\r"
-REMEMBERED = 64 << 20  # characters of text whose ids a worker keeps for later blocks
+REMEMBERED = 500_000  # stretches of text whose ids a worker keeps for later blocks
 
 
 class PairEncoder:
@@ -60,8 +60,8 @@ class PairEncoder:
 
     def _forget(self) -> None:
         self.number: dict[str, int] = {}
-        self.known: dict[str, list[int]] = {}
-        self.ids, self.lengths, self.characters = np.zeros(0, np.int32), np.zeros(0, np.int64), 0
+        self.known: dict[str, tuple[int, ...]] = {content: (i,) for content, i in self.special.items()}
+        self.ids, self.lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def _stretches(self, text: str) -> list[str]:
         if not self.parts_at_spaces:
@@ -92,7 +92,7 @@ class PairEncoder:
             found[place].append(word)
         return found
 
-    def merged(self, words: list[str]) -> list[list[int]]:
+    def merged(self, words: list[str]) -> list[tuple[int, ...]]:
         """The ids of every word, by merging pairs at all their places in all words."""
         symbols, starts = [-1], []
         for word in words:
@@ -124,31 +124,33 @@ class PairEncoder:
                         places[new].append(at)
         ends = [*starts[1:], len(symbols)]
         # Symbols that the vocabulary lacks are left out, as the library does without an unknown token.
-        return [[s for s in symbols[a:b - 1] if s is not None] for a, b in zip(starts, ends)]
+        return [tuple([s for s in symbols[a:b - 1] if s is not None]) for a, b in zip(starts, ends)]
 
     def _learn(self, stretches: list[str]) -> None:
         """Encode stretches of text that are not known yet."""
-        pieces = [[s] for s in stretches]
-        if self.specials and any(content in " ".join(stretches) for content in self.special):
-            pieces = [self.specials.split(s) for s in stretches]
-        words = iter(self.words_of_each([p for split in pieces for p in split if p and p not in self.special]))
-        parts = [[[p] if p in self.special else next(words) for p in split if p] for split in pieces]
-        new_words = list({word: None for part in parts for found in part for word in found if word not in self.known})
+        special = self.specials and any(content in " ".join(stretches) for content in self.special)
+        words = self._with_specials(stretches) if special else self.words_of_each(stretches)
+        new_words = list(set(chain.from_iterable(words)).difference(self.known))
         self.known.update(zip(new_words, self.merged(new_words)))
-        self.known.update((content, [i]) for content, i in self.special.items())
-        new = [[i for found in part for word in found for i in self.known[word]] for part in parts]
+        new = [self.known[w[0]] if len(w) == 1 else tuple(chain.from_iterable(map(self.known.__getitem__, w))) for w in words]
         self.ids = np.concatenate([self.ids, np.array(list(chain.from_iterable(new)), np.int32)])
         self.lengths = np.concatenate([self.lengths, np.array(list(map(len, new)), np.int64)])
         self.number.update(zip(stretches, range(len(self.number), len(self.number) + len(stretches))))
-        self.characters += sum(map(len, stretches))
+
+    def _with_specials(self, stretches: list[str]) -> list[list[str]]:
+        """The words of every stretch; special tokens stand among them as they are."""
+        return [
+            [w for part in self.specials.split(s) if part for w in ([part] if part in self.special else self.words(part))]
+            for s in stretches
+        ]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each has."""
-        if self.characters > REMEMBERED:
+        if len(self.number) > REMEMBERED or len(self.ids) > 8 * REMEMBERED:
             self._forget()
         split = [self._stretches(text or "") for text in texts]
         stretches = list(chain.from_iterable(split))
-        self._learn(list(dict.fromkeys(s for s in stretches if s not in self.number)))
+        self._learn(list(set(stretches).difference(self.number)))
         numbers = np.array(list(map(self.number.__getitem__, stretches)), np.int64)
         starts, lengths = np.cumsum(self.lengths) - self.lengths, self.lengths[numbers]
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.cumsum([len(text) for text in split], dtype=np.int64)]
@@ -186,10 +188,16 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = pair_encoder(tokenizer).library
-        token = {i: word for word, i in library.get_vocab(with_added_tokens=True).items()}
+        vocab = library.get_vocab(with_added_tokens=True)
+        token = np.full(max(vocab.values()) + 1, None, object)
+        token[list(vocab.values())] = list(vocab)
         join = library.decoder.decode if library.decoder else " ".join
         for batch in batches:
-            texts = [join([token[i] for i in ids or () if i in token]) for ids in batch["ids"].to_pylist()]
+            texts = []
+            for row in batch["ids"]:
+                ids = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
+                tokens = token[ids[(ids >= 0) & (ids < len(token))]].tolist()
+                texts.append(join([t for t in tokens if t is not None]))
             yield batch.append_column("text", pa.array(texts, pa.string()))
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")
