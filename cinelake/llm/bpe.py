@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from cinelake.llm.blocks import ragged, text_blocks
 
-BLOCK = 4 << 20  # bytes of text that are encoded together
+BLOCK = 1 << 20  # bytes of text that are encoded together
 SPACES = " \n\t\r"
-REMEMBERED = 500_000  # stretches of text whose ids a worker keeps for later blocks
+REMEMBERED = 300_000  # stretches of text whose ids a worker keeps for later blocks
 
 
 class PairEncoder:
@@ -187,7 +187,9 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     Ids that the tokenizer lacks are left out. Null ids decode to empty text.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = pair_encoder(tokenizer).library
+        from tokenizers import Tokenizer
+
+        library = Tokenizer.from_file(tokenizer)
         vocab = library.get_vocab(with_added_tokens=True)
         token = np.full(max(vocab.values()) + 1, None, object)
         token[list(vocab.values())] = list(vocab)
