@@ -12,7 +12,6 @@ from __future__ import annotations
 import heapq
 import json
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -48,6 +47,10 @@ class PairEncoder:
         pairs = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         self.merges = [(self.vocab[a], self.vocab[b], self.vocab[a + b]) for a, b in pairs]
         self.rank = {(a, b): rank for rank, (a, b, _) in enumerate(self.merges)}
+        self.width = max(self.vocab.values()) + 1
+        keys = np.array([a * self.width + b for a, b, _ in self.merges] or [-1], np.int64)
+        self.key_ranks = np.argsort(keys)
+        self.keys = keys[self.key_ranks]
         self.special = {t["content"]: t["id"] for t in added}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.specials = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if added else None
@@ -92,6 +95,18 @@ class PairEncoder:
             found[place].append(word)
         return found
 
+    def _places(self, symbols: list[int | None]) -> dict[int, list[int]]:
+        """The index: for the rank of every pair that can merge, all places of the pair."""
+        ids = np.array([-1 if s is None else s for s in symbols], np.int64)
+        keys = ids[:-1] * self.width + ids[1:]
+        found = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        place = np.flatnonzero((self.keys[found] == keys) & (ids[:-1] >= 0) & (ids[1:] >= 0))
+        rank = self.key_ranks[found[place]]
+        order = np.argsort(rank, kind="stable")
+        ranks, starts = np.unique(rank[order], return_index=True)
+        place, ends = place[order].tolist(), [*starts[1:].tolist(), len(order)]
+        return {r: place[i:j] for r, i, j in zip(ranks.tolist(), starts.tolist(), ends)}
+
     def merged(self, words: list[str]) -> list[tuple[int, ...]]:
         """The ids of every word, by merging pairs at all their places in all words."""
         symbols, starts = [-1], []
@@ -100,28 +115,25 @@ class PairEncoder:
             symbols += map(self.vocab.get, [*word[:-1], word[-1:] + self.suffix])
             symbols.append(-1)  # nothing merges across the ends of words
         before, after = list(range(-1, len(symbols) - 1)), list(range(1, len(symbols) + 1))
-        places: dict[int, list[int]] = defaultdict(list)
-        for place, rank in enumerate(map(self.rank.get, zip(symbols, symbols[1:]))):
-            if rank is not None:
-                places[rank].append(place)
+        places = self._places(symbols)
         active = list(places)
         heapq.heapify(active)
+        rank_of = self.rank.get
         while active:
-            rank = heapq.heappop(active)
-            left, right, merged = self.merges[rank]
-            for place in sorted(places.pop(rank)):
+            left, right, merged = self.merges[active[0]]
+            for place in sorted(places.pop(heapq.heappop(active))):
                 other = after[place]
                 if symbols[place] != left or symbols[other] != right:
                     continue  # an earlier merge took one of the two
                 symbols[place], symbols[other] = merged, None
-                beyond = after[place] = after[other]
-                before[beyond] = place
-                for at, to in ((before[place], place), (place, beyond)):
-                    new = self.rank.get((symbols[at], symbols[to]))
-                    if new is not None:
-                        if new not in places:
-                            heapq.heappush(active, new)
-                        places[new].append(at)
+                previous, beyond = before[place], after[other]
+                after[place], before[beyond] = beyond, place
+                for at, rank in (previous, rank_of((symbols[previous], merged))), (place, rank_of((merged, symbols[beyond]))):
+                    if rank in places:
+                        places[rank].append(at)
+                    elif rank is not None:
+                        places[rank] = [at]
+                        heapq.heappush(active, rank)
         ends = [*starts[1:], len(symbols)]
         # Symbols that the vocabulary lacks are left out, as the library does without an unknown token.
         return [tuple([s for s in symbols[a:b - 1] if s is not None]) for a, b in zip(starts, ends)]
