@@ -10,8 +10,8 @@ from cinelake.streaming import ratings, reviews
 
 
 def _files(source_dir: str, table: str) -> str:
-    """The table's files, whether it is a folder of part files or one or several single files."""
-    return f"{source_dir.rstrip('/')}/{table}*.parquet"
+    """A pattern for just this table, which a stream reads whether it is a file or a folder of part files."""
+    return f"{source_dir.rstrip('/')}/{table}[.]parquet"
 
 
 def rating_totals_stream_job(
