@@ -15,8 +15,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-LEAST_WORDS = 6
-_LAST = 2**63 - 1
+LEAST_WORDS = 6  # of what is hashed
+PASSAGE_WORDS = 25  # of what is removed
+_NO_ID = 2**62  # ranks from here on belong to rows without an id
 
 # A sentence: up to a full stop, exclamation or question mark with space behind it, an ideographic one, or the line's end.
 _UNIT = re.compile(r"[^\s].*?(?:[.!?]+(?=\s)|[。！？｡]+[”’」』）]*|$)", re.M)
@@ -84,31 +85,45 @@ def _digests(least_words: int):
 
 
 def without_repeats(
-    text: str, elsewhere: dict[bytes, int], own: int, least_words: int = LEAST_WORDS
+    text: str, elsewhere: dict[bytes, int | None], own: int | None, least_words: int = LEAST_WORDS, passage: int = PASSAGE_WORDS
 ) -> tuple[str, list[dict]]:
     """The text without passages that an earlier document (digest -> id) or the text itself had before.
 
-    Also returns what was removed: start and end in the original text, and the
-    document that keeps the passage. A removed passage takes the space behind it along.
+    Repeats that stand side by side are one passage. It goes if it has at least
+    `passage` words; a shorter one may well be chance, and stays. Also returns
+    what was removed: start and end in the original text, and the document that
+    keeps the passage. A removed passage takes the space behind it along.
     """
-    kept, removed, at, first_end = [], [], 0, {}
+    passages, first_end = [], {}
     for start, end, digest in sorted(units(text, least_words), key=lambda unit: (unit[0], -unit[1])):
         # What overlaps its own first occurrence is no repeat of it.
-        if (digest in elsewhere or first_end.setdefault(digest, end) <= start) and end > at:
-            start = max(start, at)
-            kept.append(text[at:start])
-            at = end + (text[end:end + 1].isspace())
-            removed.append({"start": start, "end": end, "first_doc_id": elsewhere.get(digest, own)})
+        if digest in elsewhere or first_end.setdefault(digest, end) <= start:
+            repeat = start, end, elsewhere.get(digest, own)
+            if passages and not text[passages[-1][0]:start].strip():
+                passages[-1] = max(passages[-1][0], end), [*passages[-1][1], repeat]
+            else:
+                passages.append((end, [repeat]))
+    kept, removed, at = [], [], 0
+    for stop, repeats in passages:
+        whole = text[repeats[0][0]:stop]
+        if _length(whole, whole.split()) < passage:
+            continue
+        for start, end, first in repeats:
+            if end > at:
+                start = max(start, at)
+                kept.append(text[at:start])
+                at = end + (text[end:end + 1].isspace())
+                removed.append({"start": start, "end": end, "first_doc_id": first})
     return "".join([*kept, text[at:]]), removed
 
 
-def _remove(least_words: int, spans: pa.DataType):
+def _remove(least_words: int, passage: int, spans: pa.DataType):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, removed = [], []
             for doc_id, text, repeats in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "repeats"))):
-                elsewhere = {r["digest"]: r["first_id"] for r in repeats or []}
-                text, found = without_repeats(text, elsewhere, doc_id, least_words)
+                elsewhere = {r["digest"]: r["first_id"] if r["first_id"] < _NO_ID else None for r in repeats or []}
+                text, found = without_repeats(text, elsewhere, doc_id, least_words, passage)
                 texts.append(text)
                 removed.append(found)
             yield pa.RecordBatch.from_arrays(
@@ -118,15 +133,16 @@ def _remove(least_words: int, spans: pa.DataType):
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, passage: int = PASSAGE_WORDS) -> DataFrame:
     """doc_id, text without repeats, and removed (start, end, first_doc_id) for every document.
 
     Of equal passages, the first one of the document with the smallest doc_id
     stays. Offsets are code points of the original text, end exclusive. Null text
-    counts as empty. Rows without an id rank last and keep what only they share;
-    rows with equal ids count as one document. Other columns are ignored.
+    counts as empty. Rows without an id rank last, in the order of their digests.
+    Rows with equal ids, or with no id and equal texts, count as one document.
+    Other columns are ignored.
     """
-    rank: Column = F.coalesce("doc_id", F.lit(_LAST))
+    rank: Column = F.coalesce("doc_id", F.lit(_NO_ID) + F.pmod(F.xxhash64("text"), F.lit(_NO_ID)))
     texts = docs.select("doc_id", rank.alias("rank"), F.coalesce("text", F.lit("")).alias("text"))
     found = texts.select("rank", "text").mapInArrow(_digests(least_words), "rank bigint, digest binary")
     # One partial row per task for each digest, however many documents share it.
@@ -137,6 +153,6 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) ->
     )
     spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("first_doc_id", pa.int64())]))
     return texts.join(repeats, "rank", "left").select("doc_id", "text", "repeats").mapInArrow(
-        _remove(least_words, spans),
+        _remove(least_words, passage, spans),
         "doc_id bigint, text string, removed array<struct<start: bigint, end: bigint, first_doc_id: bigint>>",
     )
