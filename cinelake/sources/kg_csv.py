@@ -12,8 +12,8 @@ reads each file as one task; parallelism comes from the number of part files.
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,16 +74,27 @@ def _read_by_header(spark: SparkSession, path: str) -> list[DataFrame]:
     """CSV records as text, one table per distinct header among the files.
 
     Spark names all columns after one file's header, which would swap values
-    where another file orders its columns differently. So each file's header is
-    read first. A leading byte-order mark and empty lines are skipped by the reader.
+    where another file orders its columns differently. So one pass over the files
+    finds each one's first line that is not empty, and files with equal headers
+    are read together. A leading byte-order mark is no part of a header.
     """
-    files = sorted(spark.read.text(path).inputFiles())
-    with ThreadPoolExecutor(max_workers=16) as pool:
-        headers = list(pool.map(lambda file: tuple(spark.read.options(**_READ_OPTIONS).csv(file).columns), files))
-    groups: dict[tuple[str, ...], list[str]] = {}
-    for header, file in zip(headers, files):
-        groups.setdefault(header, []).append(file)
-    return [spark.read.options(**_READ_OPTIONS).csv(group) for header, group in groups.items() if header]
+    header = F.regexp_replace("value", "^\ufeff", "")
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        header.alias("header"), F.monotonically_increasing_id().alias("place"),
+    )
+    first = (
+        lines.filter("block = 0 AND header != ''").groupBy("file")
+        .agg(F.min_by("header", "place").alias("header"))
+        .groupBy("header").agg(F.array_sort(F.collect_list("file")).alias("files"))
+    )
+    groups = sorted(row["files"] for row in first.collect())
+    return [spark.read.options(**_READ_OPTIONS).csv([_unescaped(file) for file in group]) for group in groups]
+
+
+def _unescaped(uri: str) -> str:
+    """A file's path as readers take it, from the form with escapes that its metadata has."""
+    return unquote(uri)
 
 
 def _text_or_empty(df: DataFrame, name: str) -> Column:

@@ -101,3 +101,20 @@ def test_files_with_other_column_orders_and_sizes(spark):
     no_edges = spark.createDataFrame([], "id string, ps bigint, mv bigint")
     labels = {r.node_id: r.label for r in g.kg_resolve_nodes(nodes, no_edges).collect()}
     assert labels["1"] == "first"
+
+
+def test_headers_of_many_files_take_a_fixed_number_of_jobs(spark, tmp_path):
+    def jobs(count):
+        folder = tmp_path / f"with space {count}"
+        folder.mkdir()
+        for i in range(count):
+            head, row = ("source,target,rel", f"a{i},b,X") if i % 2 else ("\ufefftarget,source,rel", f"b,a{i},X")
+            (folder / f"part-{i}.csv").write_text(f"\n{head}\n{row}\n" if i % 3 else f"{head}\n{row}\n", encoding="utf-8")
+        spark.sparkContext.setJobGroup(f"headers-{count}", "")
+        edges = kg_csv.read_kg_edges_csv(spark, str(folder))
+        used = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"headers-{count}"))
+        assert sorted((r.source, r.target) for r in edges.collect()) == sorted((f"a{i}", "b") for i in range(count))
+        return used
+
+    assert jobs(200) == jobs(100)
+    spark.sparkContext.setJobGroup("", "")
