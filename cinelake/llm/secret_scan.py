@@ -39,14 +39,15 @@ class Rule:
 # What follows the BEGIN line of a private key. Line ends may be lost, or written as \\n within quotes.
 _GAP = rb"(?:[\s\"'+,>#*]|\\[nrt])"
 _LINE_END = rb"[ \t\r\"'+,]*(?:\n|\\n"
+_END = rb"-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-*"
+# Header lines, long runs of base64 and lines of nothing else, what is left before the END line or the text's end,
+# and the END line. Prose that follows a BEGIN line is no key material, even if an END line comes later.
 _KEY_BODY = re.compile(
-    # All up to the END line, if it comes before another key.
-    rb"(?:[^-]++|-(?!----(?:BEGIN|END) [A-Z ]*PRIVATE KEY))*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-*"
-    # Without one: header lines, long runs of base64 and lines of nothing else, and what is left at the text's end.
-    rb"|(?:\r?\n(?:Proc-Type|DEK-Info|Version|Comment|Charset|Hash|MessageID): [^\n]*)*+"
+    rb"(?:\r?\n(?:Proc-Type|DEK-Info|Version|Comment|Charset|Hash|MessageID): [^\n]*)*+"
     rb"(?:(?:" + _GAP + rb"++[A-Za-z0-9+/=]{20,}+"
     rb"|" + _LINE_END + rb")" + _GAP + rb"*+[A-Za-z0-9+/=]++(?=" + _LINE_END + rb"|\Z)))++"
-    rb"(?:" + _GAP + rb"++[A-Za-z0-9+/=]++(?=\s*+\Z))?+)?+"
+    rb"(?:" + _GAP + rb"++[A-Za-z0-9+/=]++(?=" + _GAP + rb"*+(?:\Z|-----END)))?+)?+"
+    rb"(?:" + _GAP + rb"*+" + _END + rb")?+"
 )
 
 BASE_KINDS = ("assign", "access", "hex")
