@@ -101,3 +101,43 @@ def monthly_rating_totals(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("film_id", month).agg(
         F.sum("rating").alias("rating_sum"), F.count(F.lit(1)).alias("rating_count")
     )
+
+
+def reviews_against_audience(reviews: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each review beside the audience average its film had when the review was written.
+
+    Ratings count up to the review's own moment; null ones count as rows but
+    not in the sum. No review is paired with ratings: a film's totals are
+    carried forward from day to day, and within the day of a review from event
+    to event, so the work for a much-rated film is spread over its days.
+    """
+    number = lambda column: F.when(~F.isnan(column), F.col(column))
+    own = reviews.dropDuplicates(["review_id"]).select("review_id", "account_id", "film_id", "created_at", "rating")
+    events = ratings.select(
+        "film_id", F.col("rated_at").alias("at"), F.lit(1).alias("rows"), number("rating").alias("value"),
+    ).unionByName(own.select("film_id", F.col("created_at").alias("at"), F.lit(0).alias("rows"), "review_id"), allowMissingColumns=True)
+    events = events.withColumn("day", F.to_date("at"))
+    days = events.groupBy("film_id", "day").agg(
+        F.sum("rows").alias("rows"), F.sum("value").alias("value"), F.count("review_id").alias("reviews")
+    )
+    earlier = Window.partitionBy("film_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    before = days.select(
+        "film_id", "day", "reviews", F.sum("rows").over(earlier).alias("rows_before"), F.sum("value").over(earlier).alias("value_before")
+    ).filter("reviews > 0").drop("reviews")
+    # Of events at the same moment, ratings come first.
+    so_far = Window.partitionBy("film_id", "day").orderBy("at", F.desc("rows")).rowsBetween(Window.unboundedPreceding, 0)
+    reached = events.join(before, ["film_id", "day"]).select(
+        "review_id", "rows_before", "value_before", F.sum("rows").over(so_far).alias("rows_today"), F.sum("value").over(so_far).alias("value_today")
+    ).filter("review_id IS NOT NULL")
+    count = F.coalesce("rows_before", F.lit(0)) + F.coalesce("rows_today", F.lit(0))
+    rated = F.coalesce("value_before", "value_today").isNotNull()
+    total = F.coalesce("value_before", F.lit(0.0)) + F.coalesce("value_today", F.lit(0.0))
+    return own.join(reached, "review_id", "left").select(
+        "review_id", "account_id", "film_id", "created_at", "rating", count.alias("audience_count"),
+        F.when(rated, 2 * total / count).alias("audience_avg_on_ten"),
+    ).withColumn("gap", number("rating") - F.col("audience_avg_on_ten"))
+
+
+def reviewer_gaps(compared: DataFrame) -> DataFrame:
+    """Per account, its reviews with a gap to the audience and their mean gap."""
+    return compared.groupBy("account_id").agg(F.count("gap").alias("reviews"), F.avg("gap").alias("mean_gap"))

@@ -64,14 +64,26 @@ def revenue_features(
     Bridge counts are joined on the decimal text of the bridge film id; a
     missing count is 0.
     """
-    raw = meta.filter(
-        (F.col("revenue") > 0) & (F.col("budget") >= 10_000) & (F.col("vote_average") > 0)
-        & (F.col("vote_count") >= 8) & (F.col("runtime") > 10)
-    )
-    films = clean_film_meta(raw).filter(
-        (F.col("revenue") > 0) & (F.col("budget") >= 10_000) & (F.col("vote_average") > 0)
-        & (F.col("vote_count") >= 8) & (F.col("runtime") > 10)
+    known = F.col("revenue") > 0
+    return _features(clean_film_meta(meta.filter(known & _usable())).filter(known), genres, companies, cast)
+
+
+def unknown_revenue_features(
+    meta: DataFrame, genres: DataFrame, companies: DataFrame, cast: DataFrame
+) -> DataFrame:
+    """The same features for films that could take part in the fit but for their revenue, which is unknown."""
+    return _features(clean_film_meta(meta.filter(_usable())).filter(F.col("revenue") == 0), genres, companies, cast)
+
+
+def _usable() -> Column:
+    """The model's conditions on all but revenue."""
+    return (
+        (F.col("budget") >= 10_000) & (F.col("vote_average") > 0) & (F.col("vote_count") >= 8) & (F.col("runtime") > 10)
     )
+
+
+def _features(films: DataFrame, genres: DataFrame, companies: DataFrame, cast: DataFrame) -> DataFrame:
+    films = films.filter(_usable())
     joined = (
         films.join(_text_keyed(genre_counts(genres), "genre_rows"), "film_id", "left")
         .join(_text_keyed(company_counts(companies), "company_rows"), "film_id", "left")
@@ -193,6 +205,12 @@ def score_residuals(features: DataFrame, model: RidgeModel) -> DataFrame:
     )
 
 
+def estimate_revenue(features: DataFrame, model: RidgeModel) -> DataFrame:
+    """The revenue that the model expects of every feature row, and its logarithm."""
+    scored = features.select("film_id", "title", "year", "budget", model.prediction().alias("prediction"))
+    return scored.withColumn("estimated_revenue", F.exp("prediction"))
+
+
 def model_summary(scored: DataFrame) -> DataFrame:
     """n, R² (4 dp), residual mean and sample deviation (5 dp), all floor(x·10^d + 0.5)/10^d."""
     stats = scored.agg(

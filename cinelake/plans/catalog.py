@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.operators import catalog as ops
+from cinelake.operators.people import people_track_record
 from cinelake.plans.outputs import publish_tables
 from cinelake.sources.tables import read_table, read_tables
 
@@ -57,3 +58,8 @@ def top_grossing_query(spark: SparkSession, source_dir: str, limit: int = 10) ->
 def top_rated_query(spark: SparkSession, source_dir: str, limit: int = 10) -> DataFrame:
     catalog, genres = read_tables(spark, source_dir, "film_catalog", "film_genres")
     return ops.top_rated_films(catalog, genres, limit)
+
+
+def track_record_query(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every actor's and director's films with their money and ratings."""
+    return people_track_record(*read_tables(spark, source_dir, "film_catalog", "film_cast", "film_directors"))

@@ -97,13 +97,14 @@ def collaboration_steps_job(
 ) -> DataFrame:
     """Steps in shared films from one person, by default the most connected actor, to all others.
 
-    The graph is resolved and stored once, as `build_job` does, and every pass of the search reads the stored copy.
+    Every pass of the search reads a copy of the resolved edges that lives as long as the job.
     """
-    edges = _store(spark, "kg_build", *read_tables(spark, source_dir, "kg_nodes", "kg_edges"), root)["edges"]
-    if center is None:
-        top = g.kg_top_people(g.kg_person_stats(edges), "actor", 1).first()
-        center = top["node_id"] if top else ""
+    nodes, edges = _normalized(spark, source_dir)
     with intermediates(spark, root) as keep:
+        edges = keep(g.kg_resolve_edges(edges, keep(g.kg_resolve_nodes(nodes, g.kg_role_counts(edges)))))
+        if center is None:
+            top = g.kg_top_people(g.kg_person_stats(edges), "actor", 1).first()
+            center = top["node_id"] if top else ""
         steps = collaboration_steps(edges, center, keep)
         return publish_tables(spark, "kg_collaboration_steps", {"steps": steps}, root)["steps"]
 

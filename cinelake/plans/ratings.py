@@ -9,9 +9,12 @@ from cinelake.operators.ratings import (
     rating_gap_extremes,
     rating_gaps,
     rating_totals,
+    reviewer_gaps,
+    reviews_against_audience,
 )
 from cinelake.plans.outputs import publish_tables
-from cinelake.sources.tables import read_table
+from cinelake.sources.lake import intermediates
+from cinelake.sources.tables import read_table, read_tables
 
 
 def totals_query(spark: SparkSession, source_dir: str, min_count: int = 5) -> DataFrame:
@@ -40,3 +43,13 @@ def gap_extremes_job(
 def monthly_totals_query(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rating sums and counts per film and month of rating."""
     return monthly_rating_totals(read_table(spark, source_dir, "audience_ratings"))
+
+
+def reviews_against_audience_job(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Compare reviews with what the audience thought at the time; one run holds them and a row per reviewer."""
+    reviews, ratings = read_tables(spark, source_dir, "film_reviews", "audience_ratings")
+    with intermediates(spark, root) as keep:
+        compared = keep(reviews_against_audience(reviews, ratings))
+        return publish_tables(
+            spark, "reviews_against_audience", {"reviews": compared, "reviewers": reviewer_gaps(compared)}, root
+        )["reviews"]

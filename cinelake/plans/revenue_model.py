@@ -71,10 +71,11 @@ def residual_analysis_job(
 ) -> DataFrame:
     """Fit once over one snapshot of the inputs; write coefficients, scores, histogram, rankings.
 
-    Below 30 feature rows the fit raises before anything is written.
+    Below 30 feature rows the fit raises before any result is written.
     """
-    features, model = _fitted(spark, source_dir, lam)
     with intermediates(spark, root) as keep:
+        features = keep(features_query(spark, source_dir))
+        model = rm.fit_ridge(features, lam)
         scored = keep(rm.score_residuals(features, model))
         written = publish_tables(
             spark,
@@ -100,3 +101,10 @@ def backtest_job(spark: SparkSession, source_dir: str, lam: float = 2.0, root: s
             spark, "revenue_backtest", {"coefficients": fits, "errors": rm.backtest_errors(features, fits)}, root
         )
     return written["errors"]
+
+
+def estimate_query(spark: SparkSession, source_dir: str, lam: float = 2.0) -> DataFrame:
+    """Estimated revenue of films whose revenue is unknown, by the model of those whose revenue is known."""
+    tables = read_tables(spark, source_dir, "film_meta", "film_genres", "film_companies", "film_cast")
+    model = rm.fit_ridge(rm.revenue_features(*tables), lam)
+    return rm.estimate_revenue(rm.unknown_revenue_features(*tables), model)

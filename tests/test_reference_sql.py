@@ -99,6 +99,8 @@ QUERIES = {
     "erase_accounts": maintenance.erase_accounts_job,
     "audit_source_tables": audit.audit_job,
     "kg_assemble": graph.assemble_job,
+    "people_track_record": catalog.track_record_query,
+    "reviews_against_audience": ratings.reviews_against_audience_job,
 }
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from cinelake.operators import revenue_model as rm
 from cinelake.operators.quantiles import exact_median, order_statistics
 from cinelake.plans import revenue_model as jobs
+from cinelake.sources.tables import read_tables
 
 
 def _features(spark, rows):
@@ -121,3 +122,15 @@ def test_reports_match_a_numpy_recomputation(spark, sf_mid):
         mine = expl[expl["film_id"] == film_id].set_index("feature")
         for f, v in c.items():
             assert mine.loc[f, "contribution"] == pytest.approx(v, abs=1e-9)
+
+
+def test_missing_revenue_is_estimated_by_the_model_of_known_films(spark, sf_small):
+    coefficients = {r.feature: r.coefficient for r in jobs.fit_query(spark, sf_small).collect()}
+    tables = read_tables(spark, sf_small, "film_meta", "film_genres", "film_companies", "film_cast")
+    unknown = rm.unknown_revenue_features(*tables).collect()
+    want = sorted((r.film_id, sum(c * r[f] for f, c in coefficients.items())) for r in unknown)
+    got = sorted((r.film_id, r.prediction, r.estimated_revenue) for r in jobs.estimate_query(spark, sf_small).collect())
+    assert len(got) == len(want) > 0
+    assert all(r.revenue == 0 and r.budget >= 10_000 and r.runtime_100 > 0.1 for r in unknown)
+    for (film, prediction, revenue), (same, value) in zip(got, want):
+        assert film == same and np.isclose(prediction, value) and np.isclose(revenue, np.exp(value))
