@@ -9,10 +9,12 @@ once. The `tokenizers` library normalises texts and splits them into words.
 
 from __future__ import annotations
 
+import gc
 import heapq
 import json
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
@@ -29,6 +31,18 @@ SPACES = " \n\t\r"
 REMEMBERED = 300_000  # stretches of text whose ids a worker keeps for later blocks
 
 
+@contextmanager
+def _without_cycle_search() -> Iterator[None]:
+    """Keeps Python from looking for cycles in the many small tuples made meanwhile, which have none."""
+    was_on = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if was_on:
+            gc.enable()
+
+
 class PairEncoder:
     """Gives the ids that the `tokenizers` library gives for a BPE tokenizer file, without added special tokens."""
 
@@ -121,18 +135,26 @@ class PairEncoder:
         rank_of = self.rank.get
         while active:
             left, right, merged = self.merges[active[0]]
-            for place in sorted(places.pop(heapq.heappop(active))):
+            found = places.pop(heapq.heappop(active))
+            for place in sorted(found) if left == right else found:  # only equal symbols can overlap
                 other = after[place]
                 if symbols[place] != left or symbols[other] != right:
                     continue  # an earlier merge took one of the two
                 symbols[place], symbols[other] = merged, None
                 previous, beyond = before[place], after[other]
                 after[place], before[beyond] = beyond, place
-                for at, rank in (previous, rank_of((symbols[previous], merged))), (place, rank_of((merged, symbols[beyond]))):
+                first, last = symbols[previous], symbols[beyond]
+                if first != -1 and (rank := rank_of((first, merged))) is not None:
+                    if rank in places:
+                        places[rank].append(previous)
+                    else:
+                        places[rank] = [previous]
+                        heapq.heappush(active, rank)
+                if last != -1 and (rank := rank_of((merged, last))) is not None:
                     if rank in places:
-                        places[rank].append(at)
-                    elif rank is not None:
-                        places[rank] = [at]
+                        places[rank].append(place)
+                    else:
+                        places[rank] = [place]
                         heapq.heappush(active, rank)
         ends = [*starts[1:], len(symbols)]
         # Symbols that the vocabulary lacks are left out, as the library does without an unknown token.
@@ -156,6 +178,7 @@ class PairEncoder:
             for s in stretches
         ]
 
+    @_without_cycle_search()
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each has."""
         if len(self.number) > REMEMBERED or len(self.ids) > 8 * REMEMBERED:
