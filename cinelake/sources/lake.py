@@ -15,12 +15,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_copies: ContextVar[list[str] | None] = ContextVar("copies", default=None)
+
 
 def lake_root(spark: SparkSession, root: str | None = None) -> str:
     """The shared folder for job outputs and checkpoints.
@@ -88,13 +91,43 @@ def materialize(df: DataFrame, root: str | None = None) -> DataFrame:
     the input (a reliable RDD checkpoint would compute it twice unless it were
     cached), a lost executor does not force the upstream plan to run again,
     and later reads still prune columns and push filters into the scan.
+    The copy stays, unless this is called within `temporary_copies`.
     """
     spark = df.sparkSession
     location = f"{lake_root(spark, root)}/cinelake/_materialized/{uuid.uuid4().hex}"
+    if (made := _copies.get()) is not None:
+        made.append(location)
     df.write.mode("errorifexists").parquet(location)
     return spark.read.parquet(location)
 
 
+def _remove(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+@contextmanager
+def temporary_copies(spark: SparkSession) -> Iterator[list[str]]:
+    """Removes what `materialize` writes within the block when the block ends, whether it succeeds or fails.
+
+    Operators that return a table still to be computed read their copies when it
+    is, so write the result within the block:
+
+        with temporary_copies(spark):
+            near_duplicates(docs).write.parquet(path)
+
+    Gives the list of folders to remove. Blocks may be nested; each removes its own.
+    """
+    made: list[str] = []
+    outer = _copies.set(made)
+    try:
+        yield made
+    finally:
+        _copies.reset(outer)
+        for folder in made:
+            _remove(spark, folder)
+
+
 @contextmanager
 def intermediates(spark: SparkSession, root: str | None = None) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a `materialize` whose copies live until the block ends, whether it succeeds or fails.
@@ -112,5 +145,4 @@ def intermediates(spark: SparkSession, root: str | None = None) -> Iterator[Call
     try:
         yield keep
     finally:
-        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        _remove(spark, folder)

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
+from datetime import date
 
 import numpy as np
 
-from cinelake.operators import audit, erasure
+from cinelake.operators import audit, erasure, graph_assembly
 from cinelake.operators import changes as ch
 from cinelake.operators import revenue_model as rm
 from cinelake.operators.collaboration import collaboration_steps
 from cinelake.plans import graph, revenue_model
-from cinelake.sources.lake import materialize
+from cinelake.sources.lake import materialize, temporary_copies
 from cinelake.sources.schemas import ACCOUNTS, AUDIENCE_RATINGS, CHANGE_LOG, FILM_CATALOG
 
 
@@ -109,3 +110,39 @@ def test_a_name_registered_and_deleted_in_the_batch_is_free_again(spark):
     assert {(r.change_seq, r.reason) for r in applied.rejected.collect()} == {
         (2, "username repeated in batch"), (6, "username repeated in batch"), (9, "username taken"),
         (12, "username missing")}
+
+
+def test_assembled_nodes(spark):
+    films = spark.createDataFrame(
+        [(7, "Dusk", date(1999, 5, 1), 7.5, 500), (7, "Dusk", None, None, None), (8, "Dawn", None, None, None), (None, "Lost", None, 1.0, 9)],
+        "film_id bigint, title string, release_date date, vote_average double, vote_count bigint",
+    )
+    genres = spark.createDataFrame([(7, " Drama "), (8, "Drama"), (8, " "), (8, None)], "film_id bigint, genre_name string")
+    cast = spark.createDataFrame([(7, 7, " Ann "), (8, 7, ""), (8, 9, None), (8, None, "Nobody")], "film_id bigint, cast_id bigint, cast_name string")
+    directors = spark.createDataFrame([(7, 7, "Ann"), (7, 10, "Bo")], "film_id bigint, director_id bigint, director_name string")
+    companies = spark.createDataFrame([(7, 7, "Lantern"), (8, 7, "Lantern")], "film_id bigint, company_id bigint, company_name string")
+    accounts = spark.createDataFrame(
+        [(1, "ann1", None), (2, "bo2", "Bo"), (None, "ghost", None)], "account_id bigint, username string, nickname string"
+    )
+    nodes = graph_assembly.assemble_nodes(films, genres, cast, directors, companies, accounts).collect()
+    got = {(r.node_type, r.node_id): (r.label, r.size_score, r.year, r.vote_average) for r in nodes}
+    assert got == {
+        ("Movie", "7"): ("Dusk", 0.5, "1999", "7.5"), ("Movie", "8"): ("Dawn", 0.0, "", ""),
+        ("Person", "7"): ("Ann", 0.0, "", ""), ("Person", "9"): (None, 0.0, "", ""), ("Person", "10"): ("Bo", 0.0, "", ""),
+        ("Company", "7"): ("Lantern", 0.0, "", ""), ("Genre", "genre_Drama"): ("Drama", 0.0, "", ""),
+        ("User", "user_1"): ("ann1", 0.0, "", ""), ("User", "user_2"): ("Bo", 0.0, "", ""),
+    }
+    assert len(nodes) == len(got) == len({r.seq for r in nodes})
+
+
+def test_temporary_copies_go_when_their_block_ends(spark, tmp_path):
+    root = str(tmp_path)
+    stays = materialize(spark.range(3), root)
+    with temporary_copies(spark):
+        outer = materialize(spark.range(4), root)
+        with temporary_copies(spark):
+            materialize(spark.range(5), root)
+        assert outer.count() == 4
+        assert len(list(tmp_path.glob("cinelake/_materialized/*"))) == 2
+    assert stays.count() == 3
+    assert len(list(tmp_path.glob("cinelake/_materialized/*"))) == 1
