@@ -15,6 +15,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.sources.lake import materialize
+
 LEAST_WORDS = 6  # of what is hashed
 PASSAGE_WORDS = 25  # of what is removed
 _NO_ID = 2**62  # ranks from here on belong to rows without an id
@@ -133,7 +135,9 @@ def _remove(least_words: int, passage: int, spans: pa.DataType):
     return run
 
 
-def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, passage: int = PASSAGE_WORDS) -> DataFrame:
+def remove_repeated_passages(
+    docs: DataFrame, least_words: int = LEAST_WORDS, passage: int = PASSAGE_WORDS, root: str | None = None
+) -> DataFrame:
     """doc_id, text without repeats, and removed (start, end, first_doc_id) for every document.
 
     Of equal passages, the first one of the document with the smallest doc_id
@@ -144,7 +148,7 @@ def remove_repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS, pa
     """
     rank: Column = F.coalesce("doc_id", F.lit(_NO_ID) + F.pmod(F.xxhash64("text"), F.lit(_NO_ID)))
     texts = docs.select("doc_id", rank.alias("rank"), F.coalesce("text", F.lit("")).alias("text"))
-    found = texts.select("rank", "text").mapInArrow(_digests(least_words), "rank bigint, digest binary")
+    found = materialize(texts.select("rank", "text").mapInArrow(_digests(least_words), "rank bigint, digest binary"), root)
     # One partial row per task for each digest, however many documents share it.
     shared = found.groupBy("digest").agg(F.min("rank").alias("first"), F.max("rank").alias("last")).filter("first < last")
     repeats = (
