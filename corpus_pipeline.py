@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes what the one before it kept, written as Parquet and read again,
-so a stage that fails or loses executors starts from files.
+so a stage that loses executors starts from files.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from cinelake.llm.packing import pack_documents
 from cinelake.llm.quality import passing_documents
 from cinelake.llm.secret_scan import redact_secrets
 from cinelake.llm.simhash import one_of_each
-from cinelake.sources.lake import materialize
+from cinelake.sources.lake import new_location, temporary_copies, write_parquet
 from cinelake.sources.tables import table_path
 
 
@@ -52,8 +52,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """All stages over the folder's documents; returns the packed pieces."""
+    """All stages over the folder's documents; returns the packed pieces.
+
+    Only they stay in the lake: a stage's own copies go once its output is
+    written, and the outputs of the other stages when the last one is done.
+    """
     docs = spark.read.parquet(table_path(source_dir, "documents"))
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, source_dir))
+    with temporary_copies(spark) as outputs:
+        for _, stage in STAGES:
+            location = new_location(spark, "corpus_pipeline")
+            outputs.append(location)
+            with temporary_copies(spark):
+                write_parquet(stage(spark, docs, source_dir), location)
+            docs = spark.read.parquet(location)
+        outputs.remove(location)
     return docs
