@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import corpus_pipeline
-from cinelake.sources.lake import materialize
+from cinelake.sources.lake import lake_root, materialize
 
 
 def test_stages_keep_the_columns_of_documents(spark, sf_small):
@@ -16,3 +18,12 @@ def test_stages_keep_the_columns_of_documents(spark, sf_small):
             assert 0 < docs.count() <= before
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, sf_small)
     assert {r.doc_id for r in packed.select("doc_id").distinct().collect()} == {r.doc_id for r in docs.select("doc_id").distinct().collect()}
+
+
+def test_a_run_leaves_only_its_result(spark, sf_small):
+    lake = Path(lake_root(spark).removeprefix("file:"))
+    folders = lambda: {file.parent for file in lake.rglob("*.parquet")}
+    before = folders()
+    packed = corpus_pipeline.run(spark, sf_small)
+    assert packed.count() > 0
+    assert folders() - before == {Path(file.removeprefix("file://")).parent for file in packed.inputFiles()}
