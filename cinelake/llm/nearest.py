@@ -6,12 +6,17 @@ branches seen so far, and the one whose centroid is nearest is opened next. How
 many leaves a query visits is set by calibration: for a sample of queries the
 true neighbours are found by brute force, and visits widen until enough of them
 lie in the leaves visited.
+
+The first tree is fitted on Spark's driver, so its size has a bound. In a large
+table some of its leaves hold very many vectors. Each of them gets a tree of its
+own, fitted to its own vectors in a task, so leaves stay small as the table grows.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -25,9 +30,12 @@ SAMPLE = 50_000  # vectors that the tree is fitted to, at most
 CALIBRATION = 256  # queries compared with every vector, at most
 BRANCHES = 16
 LEAF_ROWS = 400
+FULL_LEAF = 20_000  # vectors beyond which a leaf gets a tree of its own
+LEAF_SAMPLE = 20_000  # vectors that such a tree is fitted to, about
 BLOCK = 4096  # vectors or queries of one leaf that meet in one step
 RECALL = 0.97
 
+_PARTS = 1 << 20  # leaves that a leaf's own tree can have
 _FOUND = "query_id bigint, vec_id bigint, score double"
 
 
@@ -78,6 +86,13 @@ class Tree:
         return found
 
 
+def _fitted(points: np.ndarray, total: int, seed: int) -> Tree:
+    """A tree over a sample of `total` vectors, with leaves for about LEAF_ROWS of them."""
+    tree = Tree()
+    tree.grow(points, max(8, round(LEAF_ROWS * len(points) / total)), np.random.default_rng(seed))
+    return tree
+
+
 def _k_means(vectors: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 8):
     """Spherical k-means; clusters that come out empty are dropped."""
     centroids = vectors[rng.choice(len(vectors), min(k, len(vectors)), replace=False)]
@@ -137,11 +152,16 @@ def _ranked(found: DataFrame, k: int) -> DataFrame:
     return found.withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k)
 
 
-def _calibrated_visits(tree: Tree, queries: DataFrame, index: DataFrame, k: int, recall: float) -> int:
-    """Leaves a query has to visit for `recall` of the true neighbours of the calibration queries."""
+def _enough(needed: list[int], recall: float) -> int | None:
+    """The least value that covers `recall` of those needed."""
+    return sorted(needed)[min(len(needed) - 1, int(np.ceil(recall * len(needed))))] if needed else None
+
+
+def _true_neighbours(queries: DataFrame, index: DataFrame, k: int) -> tuple[dict[int, np.ndarray], pa.Table]:
+    """Unit vectors of the calibration queries, and by brute force their neighbours (query_id, vec_id, leaf)."""
     sample = queries.orderBy(F.xxhash64("vec_id"), "vec_id").limit(CALIBRATION).toArrow()
     if not len(sample):
-        return 1
+        return {}, pa.table({"query_id": pa.array([], pa.int64()), "vec_id": [], "leaf": []})
     query_ids, vectors = sample["vec_id"].to_numpy(), unit(matrix(sample["embedding"]))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,13 +170,83 @@ def _calibrated_visits(tree: Tree, queries: DataFrame, index: DataFrame, k: int,
                 yield best_matches(query_ids, vectors, part["vec_id"].to_numpy(), unit(matrix(part["embedding"])), k)
 
     truth = _ranked(index.select("vec_id", "embedding").mapInArrow(compare, _FOUND), k)
-    truth = truth.join(index.select("vec_id", "leaf"), "vec_id").select("query_id", "leaf").toArrow()
-    places = {
-        int(i): {leaf: place for place, leaf in enumerate(tree.visit(v, tree.leaves), 1)}
-        for i, v in zip(query_ids, vectors)
-    }
-    needed = sorted(places[q][leaf] for q, leaf in zip(truth["query_id"].to_pylist(), truth["leaf"].to_pylist()))
-    return needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))] if needed else 1
+    truth = truth.join(index.select("vec_id", "leaf"), "vec_id").select("query_id", "vec_id", "leaf").toArrow()
+    return dict(zip(query_ids.tolist(), vectors)), truth
+
+
+def _calibrated_visits(tree: Tree, queries: dict[int, np.ndarray], truth: pa.Table, recall: float) -> int:
+    """Leaves a query has to visit for `recall` of the true neighbours of the calibration queries."""
+    places = {i: {leaf: place for place, leaf in enumerate(tree.visit(v, tree.leaves), 1)} for i, v in queries.items()}
+    needed = [places[q][leaf] for q, leaf in zip(truth["query_id"].to_pylist(), truth["leaf"].to_pylist())]
+    return _enough(needed, recall) or 1
+
+
+def _trees_of_full_leaves(index: DataFrame, seed: int, root: str | None) -> DataFrame:
+    """leaf and tree for every leaf with more than FULL_LEAF vectors."""
+    full = index.groupBy("leaf").agg(F.count("*").alias("total")).filter(F.col("total") > FULL_LEAF)
+    place = F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.col("total"))
+
+    def fit(rows: pa.Table) -> pa.Table:
+        tree = _fitted(unit(matrix(rows["embedding"])), rows["total"][0].as_py(), seed)
+        return pa.table({"leaf": rows["leaf"][:1], "tree": [pickle.dumps(tree)]})
+
+    sampled = index.join(full, "leaf").filter(place < LEAF_SAMPLE)
+    return materialize(sampled.groupBy("leaf").applyInArrow(fit, "leaf bigint, tree binary"), root)
+
+
+def _meet_trees(rows: DataFrame, trees: DataFrame, choose: Callable[[Tree, pa.Table], list[list[int]]]) -> DataFrame:
+    """The rows of leaves with a tree, once for every `part` that `choose` gives. A leaf's rows are dealt out in blocks."""
+    blocks = rows.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks")).join(trees.select("leaf"), "leaf")
+    left = rows.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
+    right = left.select(F.col("leaf").alias("of_leaf"), F.col("block").alias("of_block")).distinct()
+    right = right.join(trees.withColumnRenamed("leaf", "of_leaf"), "of_leaf")
+    kept = ["vec_id", "embedding", "leaf"]
+
+    def run(there: pa.Table, tree: pa.Table) -> pa.Table:
+        parts = choose(pickle.loads(tree["tree"][0].as_py()), there)
+        return there.select(kept).append_column("parts", pa.array(parts, pa.list_(pa.int64())))
+
+    schema = f"vec_id bigint, embedding {rows.schema['embedding'].dataType.simpleString()}, leaf bigint, parts array<bigint>"
+    met = left.groupBy("leaf", "block").cogroup(right.groupBy("of_leaf", "of_block")).applyInArrow(run, schema)
+    return met.select(*kept, F.explode("parts").alias("part"))
+
+
+def _in_parts(rows: DataFrame, trees: DataFrame, choose: Callable[[Tree, pa.Table], list[list[int]]]) -> DataFrame:
+    """The rows with leaves numbered through all trees; those of leaves without a tree stay together."""
+    whole = rows.join(trees.select("leaf"), "leaf", "left_anti").withColumn("part", F.lit(0))
+    leaf = (F.col("leaf") * _PARTS + F.col("part")).alias("leaf")
+    return whole.select("vec_id", "embedding", "part", "leaf").unionByName(_meet_trees(rows, trees, choose)).select("vec_id", "embedding", leaf)
+
+
+def _split_full_leaves(
+    index: DataFrame, routed: DataFrame, trees: DataFrame, queries: dict[int, np.ndarray], truth: pa.Table, recall: float, root: str | None
+) -> tuple[DataFrame, DataFrame]:
+    """Vectors and queries of full leaves, filed and sent on by the leaves' own trees.
+
+    A query visits the same share of the leaves of every such tree, calibrated
+    like the visits to the first one.
+    """
+    index = materialize(_in_parts(index, trees, lambda tree, rows: tree.file(unit(matrix(rows["embedding"])))[:, None].tolist()), root)
+
+    def needed(tree: Tree, rows: pa.Table) -> list[list[int]]:
+        """Millionths of the tree's leaves that a query visits up to that of its neighbour."""
+        visits = [tree.visit(v, tree.leaves) for v in unit(matrix(rows["embedding"]))]
+        return [[-(-1_000_000 * (v.index(part) + 1) // tree.leaves)] for v, part in zip(visits, rows["part"].to_pylist())]
+
+    spark = index.sparkSession
+    share = None
+    if len(truth):
+        asked = [(q, v, queries[q].tolist()) for q, v in zip(truth["query_id"].to_pylist(), truth["vec_id"].to_pylist())]
+        asked = spark.createDataFrame(asked, "query_id bigint, neighbour bigint, embedding array<double>")
+        filed = index.select(F.col("vec_id").alias("neighbour"), F.floor(F.col("leaf") / _PARTS).alias("leaf"), (F.col("leaf") % _PARTS).alias("part"))
+        pairs = asked.join(filed, "neighbour").select(F.col("query_id").alias("vec_id"), "embedding", "leaf", "part")
+        share = _enough([r.part for r in _meet_trees(pairs, trees, needed).select("part").collect()], recall)
+    share = share or 1_000_000
+
+    def walk(tree: Tree, rows: pa.Table) -> list[list[int]]:
+        return [tree.visit(v, -(-share * tree.leaves // 1_000_000)) for v in unit(matrix(rows["embedding"]))]
+
+    return index, materialize(_in_parts(routed, trees, walk), root)
 
 
 def nearest_neighbours(
@@ -181,8 +271,7 @@ def nearest_neighbours(
     part = min(1.0, SAMPLE / total)
     sampled = rows.filter(F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(1 << 20)) < int(part * (1 << 20)) + 1)
     points = unit(matrix(sampled.limit(2 * SAMPLE).select("embedding").toArrow()["embedding"])) if total else None
-    tree = Tree()
-    tree.grow(points, max(8, round(LEAF_ROWS * len(points) / total)), np.random.default_rng(seed))
+    tree = _fitted(points, total, seed)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -193,7 +282,11 @@ def nearest_neighbours(
     distinct = rows.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1).drop("copy")
     filed = f"vec_id bigint, embedding {rows.schema['embedding'].dataType.simpleString()}, leaf bigint"
     index = materialize(distinct.mapInArrow(file, filed), root)
-    visits = _calibrated_visits(tree, asked, index, k, recall)
+    trees = _trees_of_full_leaves(index, seed, root)
+    split = not trees.isEmpty()
+    recall = recall ** 0.5 if split else recall  # of each of the two levels
+    calibration, truth = _true_neighbours(asked, index, k)
+    visits = _calibrated_visits(tree, calibration, truth, recall)
 
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,6 +295,8 @@ def nearest_neighbours(
 
     routed = asked.mapInArrow(walk, filed.replace("leaf bigint", "leaves array<bigint>"))
     routed = materialize(routed.select("vec_id", "embedding", F.explode("leaves").alias("leaf")), root)
+    if split:
+        index, routed = _split_full_leaves(index, routed, trees, calibration, truth, recall, root)
 
     # Full leaves and leaves with many queries are dealt out in blocks that all meet each other.
     def blocks(side: DataFrame, name: str) -> DataFrame:
