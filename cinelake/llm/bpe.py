@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from cinelake.llm.blocks import ragged, text_blocks
 
 BLOCK = 1 << 20  # bytes of text that are encoded together
+DECODED = 256  # rows that are decoded together
 SPACES = " \n\t\r"
 REMEMBERED = 300_000  # stretches of text whose ids a worker keeps for later blocks
 
@@ -229,7 +230,8 @@ def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
         token = np.full(max(vocab.values()) + 1, None, object)
         token[list(vocab.values())] = list(vocab)
         join = library.decoder.decode if library.decoder else " ".join
-        for batch in batches:
+        del library, vocab
+        for batch in (whole.slice(i, DECODED) for whole in batches for i in range(0, len(whole), DECODED)):
             texts = []
             for row in batch["ids"]:
                 ids = row.values.to_numpy() if row.is_valid else np.zeros(0, np.int32)
