@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import uuid
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cinelake.llm import alignment
 from cinelake.llm.perfect_hash import PerfectHash
 from cinelake.llm.tokens import _BYTE_OF
+from cinelake.sources.lake import lake_root
 
 SCHEMA = "doc_id bigint, text string, pairs string"
 
@@ -90,3 +95,27 @@ def test_perfect_hash_fills_every_place_once():
         assert sorted(function.places(keys).tolist()) == list(range(size))
         bits = sum(len(level) for level in function.levels)
         assert bits <= 5 * size + 64
+
+
+def test_stored_blocks_are_read_few_at_a_time(spark, files, monkeypatch):
+    """However many blocks a task writes, neither it nor a later reader holds more than a few of them."""
+    monkeypatch.setattr(alignment, "BLOCK", 1 << 20)
+    stored = []
+
+    def kept(df, root=None, options=None):
+        location = f"{lake_root(spark)}/kept-{uuid.uuid4().hex}"
+        df.write.options(**options or {}).parquet(location)
+        stored.append(location)
+        return spark.read.parquet(location)
+
+    monkeypatch.setattr(alignment, "materialize", kept)
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(60_000)), lambda x: F.hex(F.xxhash64(x, "id")))
+    docs = spark.range(0, 24, 1, 1).select(F.col("id").alias("doc_id"), F.array_join(numbers, " ").alias("text"))
+    alignment.align_tokens(docs.withColumn("text", F.substring("text", 1, 1 << 20)), *files)
+    groups = [
+        (meta.row_group(i).num_rows, meta.row_group(i).total_byte_size)
+        for f in glob.glob(f"{stored[0].removeprefix('file:')}/*.parquet") for meta in [pq.ParquetFile(f).metadata]
+        for i in range(meta.num_row_groups)
+    ]
+    assert sum(rows for rows, _ in groups) >= 24
+    assert max(size for _, size in groups) < 24 << 20, groups
