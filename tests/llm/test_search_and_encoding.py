@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from string import punctuation
 
 import pytest
 from tokenizers import Tokenizer
@@ -88,6 +89,16 @@ def test_encoding_and_decoding_equal_the_library(spark, name):
     assert bpe.encode_texts(docs.limit(0), path).count() == 0
 
 
+def test_plain_words_are_told_without_the_library(monkeypatch):
+    encoder = bpe.PairEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    mixed = ["Word", "I", "it's", "'Tis", "x1", "2nd", "a-B", "É", "end...", ".", "Σ,", *("Word" + m for m in punctuation), *(m + "s" for m in punctuation)]
+    assert encoder.words_of_each(mixed) == [encoder.words(s) for s in mixed]
+    asked = []
+    monkeypatch.setattr(encoder, "_split", lambda stretches: asked.extend(stretches) or [["other"] for _ in stretches])
+    assert encoder.words_of_each(["Word", "it's", "End."]) == [["word"], ["other"], ["end", "."]]
+    assert asked == ["it's"]
+
+
 def test_unsupported_tokenizers_are_refused(tmp_path):
     file = tmp_path / "words.json"
     file.write_text('{"model": {"type": "WordLevel", "vocab": {}}, "added_tokens": []}')
