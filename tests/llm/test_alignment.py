@@ -6,8 +6,10 @@ import glob
 import os
 import uuid
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
@@ -81,6 +83,35 @@ def test_links_groups_and_counts(spark, files, monkeypatch, lane, block):
     assert got == plain(rows, files)
 
 
+def test_white_space_and_lost_characters_anywhere(spark, files):
+    """Texts made up for the test, from few characters in any order."""
+    choose = np.random.default_rng(1).choice
+    letters = [" ", " ", " ", "\n", "\xa0", "\u2028", "\x1c", "a", "the", "'s", "é", "中", "7", "▁"]
+    rows = [(i, "".join(choose(letters[:-1] if i % 4 else letters, i % 40))) for i in range(400)]
+    docs = spark.createDataFrame([(*r, "") for r in rows], SCHEMA).repartition(2)
+    assert sorted(map(tuple, alignment.align_tokens(docs, *files).collect()), key=repr) == plain(rows, files)
+
+
+def test_texts_are_encoded_once_and_many_words_at_a_time(files, monkeypatch):
+    """The second pass takes the tokens that the first one stored."""
+    calls, encode = [], alignment.Aligner._first_ids
+    monkeypatch.setattr(alignment.Aligner, "_first_ids", lambda self, text: calls.append(text) or encode(self, text))
+    monkeypatch.setattr(alignment, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    text = " ".join(f"word{i}" for i in range(500))
+    stored, = alignment._first_pass(*files)(iter([pa.RecordBatch.from_pylist([{"doc_id": 1, "text": text}])]))
+    assert 0 < len(calls) < 50
+    calls.clear()
+    row, = stored.to_pylist()
+    found = [{"pairs": p["pairs"], "counts": p["docs"], "highest": [True] * len(p["docs"])} for p in row.pop("pieces")]
+    looked_up = pa.struct([("pairs", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("highest", pa.list_(pa.bool_()))])
+    stored = stored.drop_columns("pieces").append_column("found", pa.array([found], pa.list_(looked_up)))
+    result, = alignment._second_pass(*files)(iter([stored]))
+    assert not calls
+    assert tuple(result.to_pylist()[0][c] for c in ("doc_id", "n_a", "n_b", "groups")) == tuple(
+        plain([(1, text)], files)[0][i] for i in (0, 1, 2, 7)
+    )
+
+
 def test_no_documents(spark, files):
     empty = spark.createDataFrame([], SCHEMA)
     assert alignment.align_tokens(empty, *files).count() == 0
