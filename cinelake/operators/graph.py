kg_ego_graph: look up only the centres an edge doesn't name itself

Symptom: kg_ego_graph shuffled 684 MB and read 693 MB for a graph of 1.5 million edges, stored in about 0.02 GB.
Evidence: 274 MB of it were 9.2 million pairs of an edge and a possible centre; nearly all pairs kept had an end of the edge as the centre.
Fix: Centres at an edge's own ends come from the edge. Other centres are searched only near ids that stand both at a film end and at another end, since three nodes can't all be joined without one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1375 -> 1201 s, shuffle 7.65 -> 2.75 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.77 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 738 -> 872 MB; at 6 GB of input CPU 6210 -> 4562 s, shuffle 47.17 -> 16.89 GB, spill 0.00 -> 0.63 GB, read 8.10 -> 11.02 GB, longest task 52 -> 60 s, peak JVM execution memory of a task 1476 -> 1409 MB; with hot keys, at 1 GB of input CPU 1410 -> 1366 s, shuffle 7.47 -> 4.96 GB, spill 0.00 -> 0.04 GB, read 1.25 -> 1.59 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 789 -> 872 MB.

@@ -8,8 +8,9 @@ aggregations keyed by id; no step gathers a neighbourhood into one task.
 
 Graph queries (filters, top lists, hubs, one-hop and ego graphs) run over the
 resolved tables. Genre and popular film nodes touch a large share of edges, so
-the ego graph never pairs members with each other: each edge looks up its
-centres through its lower-degree end.
+the ego graph never pairs members with each other: the centres at an edge's own
+ends need no search, and the few edges that may have others look them up through
+their lower-degree end.
 """
 
 from __future__ import annotations
@@ -426,6 +427,22 @@ def kg_one_hop(adjacency: DataFrame, centers: DataFrame) -> DataFrame:
     return c.select("center", F.col("center").alias("node_id")).unionByName(neighbours).distinct()
 
 
+def _double_ids(edges: DataFrame) -> DataFrame:
+    """Ids that stand both at a film end and at the other end of edges.
+
+    Every relation joins a film with something else, so these are few: self-loops
+    and edges onto an id that several types share. Three nodes that are all joined
+    to each other include at least one, as two roles can't alternate around three.
+    """
+    film_first = F.coalesce(F.col("rel").isin("HAS_GENRE", "PRODUCED_BY"), F.lit(False))
+    as_film = film_first == (F.col("direction") == "out")
+    return (
+        kg_adjacency(edges).groupBy(F.col("node").alias("node_id"))
+        .agg(F.bool_or(as_film).alias("film"), F.bool_and(as_film).alias("only_film"))
+        .filter(F.col("film") & ~F.col("only_film")).select("node_id")
+    )
+
+
 def kg_ego_graph(
     nodes: DataFrame,
     edges: DataFrame,
@@ -438,11 +455,12 @@ def kg_ego_graph(
 ) -> DataFrame:
     """Filtered one-hop members per centre, and every enabled edge among them.
 
-    An edge belongs to centre C when both ends are members of C. Each edge finds
-    its candidate centres through the end that fewer centres have as a member,
-    then keeps those that have the other end too. Edges with an end that no centre
-    has drop out first, so a few centres cost little, and no centre's members are
-    ever paired with each other.
+    An edge belongs to centre C when both ends are members of C. Centres that are
+    an end of the edge are known from the edge itself. Any other centre is joined to
+    both ends, which takes an id in two roles (see `_double_ids`), so only edges near
+    such ids are searched: through the end that fewer centres have as a member, for
+    centres that have the other end too. Edges with an end that no centre has drop out
+    first, so a few centres cost little.
     """
     rel_on = {r: True for r in RELATIONS}
     rel_on.update(relations or {})
@@ -450,22 +468,52 @@ def kg_ego_graph(
     visible = kg_filter_nodes(nodes, person_stats, show, vote, year).select("node_id")
     members = materialize(kg_one_hop(kg_adjacency(edges), centers).join(visible, "node_id", "left_semi"))
 
-    spread = members.groupBy("node_id").agg(F.count(F.lit(1)).alias("centers"))
+    double = materialize(_double_ids(edges))
+
+    def marked(rows: DataFrame, column: str, mark: str) -> DataFrame:
+        return rows.join(double.select(F.col("node_id").alias(column), F.lit(True).alias(mark)), column, "left")
+
+    spread = marked(
+        marked(members, "center", "double_center").groupBy("node_id").agg(
+            F.count(F.lit(1)).alias("centers"),
+            F.bool_or(F.col("center") == F.col("node_id")).alias("is_center"),
+            (F.count("double_center") > 0).alias("by_double"),
+        ),
+        "node_id", "double",
+    ).withColumn("double", F.col("double").isNotNull())
     picked = edges.filter(F.col("rel").isin(*enabled)).select("source", "target", "rel", "weight")
-    shared = (
-        picked.join(spread.select(F.col("node_id").alias("source"), F.col("centers").alias("by_source")), "source")
-        .join(spread.select(F.col("node_id").alias("target"), F.col("centers").alias("by_target")), "target")
+    for end in ("source", "target"):
+        picked = picked.join(spread.select(*[
+            F.col(c).alias(end if c == "node_id" else f"{end}_{c}") for c in spread.columns
+        ]), end)
+    shared = materialize(picked)
+
+    source, target = F.col("source"), F.col("target")
+    at_ends = shared.select(
+        F.explode(F.array_compact(F.array(
+            F.when(F.col("source_is_center"), source),
+            F.when(F.col("target_is_center") & (source != target), target),
+        ))).alias("center"),
+        "source", "target", "rel", "weight",
     )
-    via_source = F.col("by_source") <= F.col("by_target")
-    keyed = shared.select(
+    via_source = F.col("source_centers") <= F.col("target_centers")
+    searched = materialize(shared.filter(
+        F.col("source_double") | F.col("target_double") | (F.col("source_by_double") & F.col("target_by_double"))
+    ).select(
         "source", "target", "rel", "weight",
-        F.when(via_source, F.col("source")).otherwise(F.col("target")).alias("near"),
-        F.when(via_source, F.col("target")).otherwise(F.col("source")).alias("far"),
+        F.when(via_source, source).otherwise(target).alias("near"),
+        F.when(via_source, target).otherwise(source).alias("far"),
+    ))
+    around = members.join(
+        searched.select(F.explode(F.array("near", "far")).alias("node_id")), "node_id", "left_semi"
+    )
+    candidates = searched.join(around.select("center", F.col("node_id").alias("near")), "near").filter(
+        (F.col("center") != source) & (F.col("center") != target)
     )
-    candidates = keyed.join(members.select("center", F.col("node_id").alias("near")), "near")
-    inside = candidates.join(
-        members.select("center", F.col("node_id").alias("far")), ["center", "far"], "left_semi"
+    between = candidates.join(
+        around.select("center", F.col("node_id").alias("far")), ["center", "far"], "left_semi"
     )
+    inside = at_ends.unionByName(between.select(*at_ends.columns))
     rel = F.col("rel")
     edge_rows = inside.select(
         "center", F.lit("edge").alias("element"), F.lit(None).cast("string").alias("node_id"),

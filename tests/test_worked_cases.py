@@ -1,6 +1,8 @@
 """Small hand-built inputs with results worked out by hand."""
 
 import datetime as dt
+import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -215,3 +217,49 @@ def test_ego_graph_relation_switch_removes_edges_not_nodes(spark):
     on = graph.kg_ego_graph(resolved, resolved_edges, stats, centers)
     assert sorted((r.element, r.source, r.target) for r in on.filter("element = 'edge'").collect()) == [
         ("edge", "1", "g1")]
+
+
+def _graph(spark, types, edges):
+    """Resolved nodes of the given types and resolved edges, as the graph build stores them."""
+    nodes = spark.createDataFrame(
+        [(i, i, t, i, 0.0, None, None) for i, t in types.items()],
+        "node_id string, raw_id string, node_type string, label string, size_score double, year int, vote_average double",
+    )
+    return nodes, spark.createDataFrame(
+        [(*e, "") for e in edges], "source string, target string, rel string, weight double, edge_desc string")
+
+
+@pytest.mark.parametrize("some", [False, True])
+def test_ego_graph_has_every_edge_between_members(spark, some):
+    # Random edges between any nodes: three joined to each other, self-loops, repeats, hidden users.
+    rng = random.Random(5)
+    types = {str(i): rng.choice(graph.NODE_TYPES) for i in range(24)}
+    edges = [(str(rng.randrange(24)), str(rng.randrange(24)), rng.choice(graph.RELATIONS), rng.choice([0.5, 1.0]))
+             for _ in range(90)]
+    edges += edges[:9] + [("3", "3", "RATED", 0.5), ("4", "4", "HAS_GENRE", 1.0)]
+    centers = ["3", "4", "11", "nowhere", None, "3"] if some else [*types]
+    nodes, edge_rows = _graph(spark, types, edges)
+    got = graph.kg_ego_graph(
+        nodes, edge_rows, graph.kg_person_stats(edge_rows),
+        spark.createDataFrame([(c,) for c in centers], "center string"), relations={"DIRECTED": False},
+    ).collect()
+    expected = Counter()
+    for c in {*centers} - {None}:
+        near = {c} | {t for s, t, *_ in edges if s == c} | {s for s, t, *_ in edges if t == c}
+        members = {n for n in near if types.get(n, "User") != "User"}
+        expected.update((c, "node", n, None, None, None, None, None) for n in members)
+        expected.update((c, "edge", None, s, t, r, w, r == "RATED" and w < 0.85)
+                        for s, t, r, w in edges if r != "DIRECTED" and s in members and t in members)
+    assert Counter(map(tuple, got)) == expected
+
+
+def test_only_ids_in_two_roles_can_close_a_triangle(spark):
+    types = {"f1": "Movie", "f2": "Movie", "p": "Person", "g": "Genre", "u": "User", "c": "Company"}
+    usual = [("p", "f1", "ACTED_IN", 1.0), ("p", "f2", "DIRECTED", 1.0), ("f1", "g", "HAS_GENRE", 1.0),
+             ("f2", "g", "HAS_GENRE", 1.0), ("u", "f1", "RATED", 1.0), ("f2", "c", "PRODUCED_BY", 1.0)]
+
+    def double(edges):
+        return {r.node_id for r in graph._double_ids(_graph(spark, types, edges)[1]).collect()}
+
+    assert double(usual) == set()
+    assert double([*usual, ("f1", "f2", "ACTED_IN", 1.0), ("g", "g", "RATED", 1.0)]) == {"f1", "g"}
