kg_one_hop: remove repeated links before they are listed both ways

Symptom: kg_one_hop shuffled 208 MB and read 211 MB for a graph of 1.5 million edges, stored in about 0.02 GB.
Evidence: Both directions of every edge were shuffled twice, 42 MB to look up centres although every node was one, and 51 MB to remove repeats.
Fix: Repeats are removed from pairs without direction, which halves the rows, and the default of all nodes skips the lookup. kg_ego_graph uses the same steps; its effect was not measured separately.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 778 -> 655 s, shuffle 2.10 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.52 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 738 -> 336 MB; at 6 GB of input CPU 3478 -> 3364 s, shuffle 12.94 -> 8.12 GB, spill 0.00 -> 0.73 GB, read 3.29 -> 3.15 GB, longest task 57 -> 58 s, peak JVM execution memory of a task 1476 -> 885 MB; with hot keys, at 1 GB of input CPU 743 -> 634 s, shuffle 2.05 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.50 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 789 -> 370 MB.

@@ -417,14 +417,28 @@ def kg_hub_graph(
     return _hub_node(spark, kind).unionByName(member_rows)
 
 
-def kg_one_hop(adjacency: DataFrame, centers: DataFrame) -> DataFrame:
-    """Each centre with itself and its distinct neighbours in either direction, unfiltered."""
+def kg_one_hop(adjacency: DataFrame, centers: DataFrame, every_node: bool = False) -> DataFrame:
+    """Each centre with itself and its distinct neighbours in either direction, unfiltered.
+
+    `every_node` says that the centres include all nodes of the adjacency, so none is looked up.
+    Repeats are removed from pairs without direction, as both directions of an edge come
+    from one row and so meet before the shuffle.
+    """
     c = centers.select(F.col(centers.columns[0]).alias("center")).distinct()
-    neighbours = c.join(
-        adjacency.select(F.col("node").alias("center"), F.col("neighbour").alias("node_id")),
-        "center",
-    )
-    return c.select("center", F.col("center").alias("node_id")).unionByName(neighbours).distinct()
+    links = adjacency.select(F.col("node").alias("center"), F.col("neighbour").alias("node_id"))
+    if not every_node:
+        links = c.join(links, "center")
+    center, node = F.col("center"), F.col("node_id")
+    turned = F.coalesce(center > node, F.lit(False))
+    pairs = links.filter(~center.eqNullSafe(node)).groupBy(
+        F.when(turned, node).otherwise(center).alias("low"), F.when(turned, center).otherwise(node).alias("high")
+    ).agg(F.bool_or(~turned).alias("from_low"), F.bool_or(turned).alias("from_high"))
+
+    def link(start: str, end: str) -> Column:
+        return F.when(F.col(f"from_{start}"), F.struct(F.col(start).alias("center"), F.col(end).alias("node_id")))
+
+    neighbours = pairs.select(F.inline(F.array_compact(F.array(link("low", "high"), link("high", "low")))))
+    return c.select("center", F.col("center").alias("node_id")).unionByName(neighbours)
 
 
 def _double_ids(edges: DataFrame) -> DataFrame:
@@ -452,6 +466,7 @@ def kg_ego_graph(
     show: dict[str, bool] | None = None,
     vote: tuple[float, float] = (0, 10),
     year: tuple[int, int] = (1980, 2020),
+    every_node: bool = False,
 ) -> DataFrame:
     """Filtered one-hop members per centre, and every enabled edge among them.
 
@@ -460,13 +475,15 @@ def kg_ego_graph(
     both ends, which takes an id in two roles (see `_double_ids`), so only edges near
     such ids are searched: through the end that fewer centres have as a member, for
     centres that have the other end too. Edges with an end that no centre has drop out
-    first, so a few centres cost little.
+    first, so a few centres cost little. `every_node` is that of `kg_one_hop`.
     """
     rel_on = {r: True for r in RELATIONS}
     rel_on.update(relations or {})
     enabled = [r for r in RELATIONS if rel_on[r]]
     visible = kg_filter_nodes(nodes, person_stats, show, vote, year).select("node_id")
-    members = materialize(kg_one_hop(kg_adjacency(edges), centers).join(visible, "node_id", "left_semi"))
+    members = materialize(
+        kg_one_hop(kg_adjacency(edges), centers, every_node).join(visible, "node_id", "left_semi")
+    )
 
     double = materialize(_double_ids(edges))
 

@@ -164,9 +164,10 @@ def one_hop_query(
 ) -> DataFrame:
     """One-hop neighbourhoods; by default every resolved node is a centre."""
     nodes, edges = _resolved_materialized(spark, source_dir, built)
+    every_node = centers is None and built is None  # edges resolved here only join nodes resolved here
     if centers is None:
         centers = nodes.select("node_id")
-    return g.kg_one_hop(g.kg_adjacency(edges), centers)
+    return g.kg_one_hop(g.kg_adjacency(edges), centers, every_node)
 
 
 def ego_graph_query(
@@ -174,9 +175,10 @@ def ego_graph_query(
 ) -> DataFrame:
     """Ego graphs; by default every resolved node is a centre."""
     nodes, edges = _resolved_materialized(spark, source_dir, built)
+    every_node = centers is None and built is None
     if centers is None:
         centers = nodes.select("node_id")
-    return g.kg_ego_graph(nodes, edges, g.kg_person_stats(edges), centers, **view)
+    return g.kg_ego_graph(nodes, edges, g.kg_person_stats(edges), centers, every_node=every_node, **view)
 
 
 def node_scores_query(spark: SparkSession, source_dir: str, built: Graph | None = None) -> DataFrame:

@@ -94,3 +94,8 @@ def test_ranked_lists_take_one_pass_with_per_side_limits(spark, sf_small):
     plan = _plan(rating_gap_extremes(ratings.gaps_query(spark, sf_small)))
     assert "WindowGroupLimit" in plan
     assert plan.count("FileScan parquet") == 2  # ratings and film metadata, once each
+
+
+def test_neighbourhoods_of_all_nodes_look_up_no_centres(spark, sf_small):
+    assert "Join" not in _plan(graph.one_hop_query(spark, sf_small))
+    assert "Join" in _plan(graph.one_hop_query(spark, sf_small, spark.range(3).selectExpr("string(id) AS center")))

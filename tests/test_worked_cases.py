@@ -253,6 +253,21 @@ def test_ego_graph_has_every_edge_between_members(spark, some):
     assert Counter(map(tuple, got)) == expected
 
 
+def test_one_hop_lists_each_neighbour_once(spark):
+    # Repeats in both directions, a self-loop, a missing neighbour and a link listed from one side only.
+    links = [("a", "b"), ("b", "a"), ("b", "a"), ("a", "b"), ("c", "c"), ("b", "c"), ("a", None), (None, "a"), ("c", "a")]
+    adjacency = spark.createDataFrame(links, "node string, neighbour string")
+
+    def hop(centers, every_node=False):
+        rows = graph.kg_one_hop(adjacency, spark.createDataFrame([(c,) for c in centers], "id string"), every_node)
+        return Counter(map(tuple, rows.collect()))
+
+    of_a, of_b, of_c = [("a", "a"), ("a", "b"), ("a", None)], [("b", "b"), ("b", "a"), ("b", "c")], [("c", "c"), ("c", "a")]
+    assert hop(["a", "c", "a", "alone", None]) == Counter([*of_a, *of_c, ("alone", "alone"), (None, None)])
+    adjacency = adjacency.filter("node IS NOT NULL")
+    assert hop(["a", "b", "c", "alone"], every_node=True) == Counter([*of_a, *of_b, *of_c, ("alone", "alone")])
+
+
 def test_only_ids_in_two_roles_can_close_a_triangle(spark):
     types = {"f1": "Movie", "f2": "Movie", "p": "Person", "g": "Genre", "u": "User", "c": "Company"}
     usual = [("p", "f1", "ACTED_IN", 1.0), ("p", "f2", "DIRECTED", 1.0), ("f1", "g", "HAS_GENRE", 1.0),
