op12_ranked_search: count terms once, with a pattern Java matches fast

Symptom: op12_ranked_search took 946 CPU seconds a GB on 0.1 GB of documents, and counting terms before the index is built was its slowest stage.
Evidence: That stage used 39 s of JVM CPU. It ran the pattern twice over each text, once for each total, and Java tried the pattern's character ranges in turn for every character.
Fix: A step of its own counts each text once for both totals, and the pattern lists its separators one by one, which Java looks up in one table. The terms stay the same.
Effect: at 0.6 GB of input CPU 1399 -> 471 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 85 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 12673 -> 2852 s, shuffle 11.72 -> 11.72 GB, spill 0.00 -> 0.00 GB, read 19.12 -> 19.12 GB, longest task 231 -> 41 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 559 -> 268 s, shuffle 0.46 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 35 -> 8 s, peak JVM execution memory of a task 219 -> 219 MB.

@@ -28,8 +28,9 @@ QUERIES = 1024  # queries that read a block's lists together
 FIRST_READ = 64  # entries of each list that the first step reads; every further step doubles them
 
 # Letters and digits of ASCII and everything beyond ASCII; the same for characters and for bytes of UTF-8.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_TERM_BYTES = re.compile(rb"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+# The other characters are listed one by one: Java finds those in one table, but tries ranges in turn.
+TERM = "[^" + "".join(rf"\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
+_TERM_BYTES = re.compile(TERM.encode())
 
 _INDEX = "block bigint, term string, n_docs int, docs array<int>, impacts array<int>, doc_ids array<bigint>"
 _FOUND = "item_id bigint, doc_id bigint, score bigint"
@@ -45,6 +46,12 @@ def query_terms(text: Column) -> Column:
     return F.regexp_extract_all(lowered, F.lit(TERM), 0)
 
 
+def _totals(docs: DataFrame) -> DataFrame:
+    """The number of documents with a term and of all terms; a step of its own counts each text once for both."""
+    sizes = docs.select(F.regexp_count("text", F.lit(TERM)).alias("size"))
+    return sizes.agg(F.count_if(F.col("size") > 0), F.coalesce(F.sum("size"), F.lit(0)))
+
+
 def _indexed(documents: int, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, block in enumerate(text_blocks(batches, BLOCK)):
@@ -80,8 +87,7 @@ def build_index(docs: DataFrame, root: str | None = None) -> DataFrame:
     with the document's length against the mean. Null text has no terms.
     """
     narrow = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string")).filter("doc_id IS NOT NULL")
-    size = F.regexp_count("text", F.lit(TERM))
-    documents, length = narrow.agg(F.count_if(size > 0), F.coalesce(F.sum(size), F.lit(0))).first()
+    documents, length = _totals(narrow).first()
     return materialize(narrow.mapInArrow(_indexed(documents, length), _INDEX), root)
 
 

@@ -58,6 +58,14 @@ def test_search_equals_scoring_every_document(spark, monkeypatch, block, queries
     assert sorted(map(tuple, got.collect())) == plain_search(docs, [i for i in items if i[0] is not None], 10)
 
 
+def test_terms_are_counted_in_one_pass_as_the_index_splits_them(spark):
+    texts = [f"a{chr(c)}b" for c in [*range(1, 0x250), 0x2028, 0x4E2D, 0xFFFD, 0x1F642]] + [None, "", " -. "]
+    totals = lexical._totals(spark.createDataFrame([(t,) for t in texts], "text string"))
+    sizes = [len(lexical.terms(t)) for t in texts]
+    assert tuple(totals.first()) == (sum(n > 0 for n in sizes), sum(sizes))
+    assert totals._jdf.queryExecution().executedPlan().toString().count("regexp_extract_all") == 1
+
+
 def test_search_without_documents_or_queries(spark):
     docs = spark.createDataFrame([(1, "some words", "")], DOCS)
     items = spark.createDataFrame([(1, "some words")], "item_id bigint, text string")
